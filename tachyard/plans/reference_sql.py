@@ -289,4 +289,3 @@ FROM alert_messages"""
 ALERT_FANOUT_SQL = """SELECT s.sink, topic_partition, msg_offset, payload
 FROM alert_messages, (VALUES ('dashboard'), ('archive')) AS s(sink) WHERE payload IS NOT NULL"""
 
-ALERT_SINK_SQL = f"""SELECT payload, CAST(NULL AS VARCHAR) AS record_key FROM ({EXPORT_ALERTS_SQL})"""
