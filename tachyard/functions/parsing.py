@@ -18,18 +18,48 @@ from pyspark.sql import functions as F
 # a non-comma character somewhere after the third.
 ENOUGH_FIELDS = r"(?s)^(?:[^,]*,){3}.*?[^,]"
 # Integer text accepted by the JDK integer parsers: optional sign, ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Double text accepted by the JDK double parser (decimal forms): optional sign,
 # then NaN, Infinity, or digits with optional point, exponent and f/F/d/D suffix.
-DOUBLE_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)$"
+DOUBLE_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)\z"
 # Characters up to U+0020 are trimmed from both ends of the acceleration.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# The shape of a whole valid line in one pass: any id, an integer speed, a
+# double acceleration padded with characters up to U+0020, an integer time,
+# then the end of the line or further fields.  Range limits are checked by the
+# casts.
+VALID_LINE = (r"^[^,]*,[+-]?[0-9]+,[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+              r"(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*,[+-]?[0-9]+(?:,|\z)")
 
 # Millisecond times whose microsecond value still fits a Spark timestamp.
 MAX_EPOCH_MS = 9_223_372_036_854_775
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_speed", "bad_acceleration", "bad_time")
 
 
+def field(line: Column, index: int) -> Column:
+    """Field ``index`` (from 0) of a comma-separated line, or the last field
+    when the line has fewer commas; a cheap string slice with no array."""
+    head = F.substring_index(line, ",", index + 1)
+    return head if index == 0 else F.substring_index(head, ",", -1)
+
+
+def valid_line_fields(line: Column) -> tuple[Column, dict[str, Column]]:
+    """Fast path for valid lines: one anchored regular expression for the
+    shape of the line, plus the integer range checks of two casts.
+
+    Returns ``(is_valid, fields)``; ``fields`` are meaningful where valid.
+    The condition is equivalent to ``reading_fields(line)["reason"] IS NULL``:
+    a double literal that matches the expression always parses.
+    """
+    speed = field(line, 1).try_cast("int")
+    event_ms = field(line, 3).try_cast("bigint")
+    valid = (line.rlike(VALID_LINE) & speed.isNotNull()
+             & (F.abs(event_ms) <= F.lit(MAX_EPOCH_MS)))
+    accel = F.regexp_replace(field(line, 2), EDGE_CONTROL, "").try_cast("double")
+    return F.coalesce(valid, F.lit(False)), {
+        "car_id": field(line, 0), "speed": speed, "acceleration": accel, "event_ms": event_ms}
+
+
 def reading_fields(line: Column) -> dict[str, Column]:
     """Typed candidate values and the first failing check of a raw line.
 

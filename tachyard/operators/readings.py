@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tachyard.functions.parsing import reading_fields
+from tachyard.functions.parsing import reading_fields, valid_line_fields
 
 READING_COLUMNS = ["topic_partition", "msg_offset", "car_id", "speed", "acceleration", "event_time"]
 
@@ -25,10 +25,11 @@ def valid_readings(lines: DataFrame) -> DataFrame:
     Repeated records stay.  Event time comes from the line, never from the
     broker's append time.
     """
-    return (_classified(lines)
-            .where(F.col("reason").isNull())
-            .select("topic_partition", "msg_offset", "car_id", "speed", "acceleration",
-                    F.timestamp_millis("event_ms").alias("event_time")))
+    valid, f = valid_line_fields(F.col("line"))
+    return (lines.where(valid)
+            .select("topic_partition", "msg_offset", f["car_id"].alias("car_id"),
+                    f["speed"].alias("speed"), f["acceleration"].alias("acceleration"),
+                    F.timestamp_millis(f["event_ms"]).alias("event_time")))
 
 
 def ingest_telemetry(lines: DataFrame) -> DataFrame:
@@ -37,14 +38,17 @@ def ingest_telemetry(lines: DataFrame) -> DataFrame:
     The validity check sits in a filter, which column pruning cannot remove,
     so the unused acceleration field is still validated.
     """
-    checked = _classified(lines).where(
-        F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid reading line ("), F.col("reason"),
+    valid, f = valid_line_fields(F.col("line"))
+    reason = reading_fields(F.col("line"))["reason"]
+    checked = lines.where(
+        F.when(valid, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid reading line ("), reason,
                                    F.lit(") at partition "),
                                    F.col("topic_partition").cast("string"),
                                    F.lit(" offset "), F.col("msg_offset").cast("string")))))
-    return checked.select("car_id", "speed", "acceleration",
-                          F.timestamp_millis("event_ms").alias("event_time"))
+    return checked.select(f["car_id"].alias("car_id"), f["speed"].alias("speed"),
+                          f["acceleration"].alias("acceleration"),
+                          F.timestamp_millis(f["event_ms"]).alias("event_time"))
 
 
 def reading_rejects(lines: DataFrame) -> DataFrame:

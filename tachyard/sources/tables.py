@@ -17,16 +17,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer input splits than task slots a round-robin
+    spread over all slots.
+
+    Parquet is split by row group, so a small table written as one row group
+    is read by a single task.  A large table has far more splits than slots
+    and is returned unchanged: no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_lines")
+    return spread_small_input(read_table(spark, data_dir, "reading_lines"))
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_messages")
+    return spread_small_input(read_table(spark, data_dir, "alert_messages"))
 
 
 def fleet_roster(spark: SparkSession, data_dir: str) -> DataFrame:
