@@ -15,6 +15,9 @@ from tachyard.functions.timetext import parse_local_text, to_local_text
 
 ALERT_COLUMNS = ["topic_partition", "msg_offset", "broker_time", "car_id", "avg_speed",
                  "window_start", "window_end"]
+# Text that parsed as JSON is an object when its first non-blank character
+# (JSON blanks: space, tab, line feed, carriage return) opens a brace.
+JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 ALERT_REJECT_REASONS = ("null_payload", "not_json_object", "bad_car_id", "bad_avg_speed",
                         "bad_window")
 
@@ -54,7 +57,7 @@ def _checked(messages: DataFrame, zone: str) -> DataFrame:
                  | speed_type.startswith("DECIMAL"))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.col("v").isNull() | ~_json_type(F.col("v")).startswith("OBJECT"),
+        .when(F.col("v").isNull() | ~F.col("payload").rlike(JSON_OBJECT_START),
               F.lit("not_json_object"))
         .when(F.coalesce(car_type, F.lit("")) != F.lit("STRING"), F.lit("bad_car_id"))
         .when(~F.coalesce(is_number, F.lit(False)) | speed.isNull(), F.lit("bad_avg_speed"))
@@ -68,19 +71,30 @@ def _checked(messages: DataFrame, zone: str) -> DataFrame:
                          reason.alias("reason"))
 
 
+def _rows_where(df: DataFrame, keep, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, emitted through a zero-or-one
+    element array instead of a filter.
+
+    A filter on a derived column is pushed below the projection that derives
+    it, which would parse every payload once per reference.  Generating the
+    kept rows from the projection parses each payload once.
+    """
+    packed = F.filter(F.array(F.struct(*[F.col(c) for c in columns])), lambda _: keep)
+    return df.select(F.inline(packed))
+
+
 def ingest_alerts(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Typed alert reports; unparsable or incomplete messages are dropped.
 
     Speeds are not filtered: reports at or below the limit stay.
     """
-    return (_checked(messages, zone).where(F.col("reason").isNull())
-            .select(*ALERT_COLUMNS))
+    return _rows_where(_checked(messages, zone), F.col("reason").isNull(), ALERT_COLUMNS)
 
 
 def alert_rejects(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Messages that cannot be loaded, with the first failing check."""
-    return (_checked(messages, zone).where(F.col("reason").isNotNull())
-            .select("topic_partition", "msg_offset", "broker_time", "payload", "reason"))
+    return _rows_where(_checked(messages, zone), F.col("reason").isNotNull(),
+                       ["topic_partition", "msg_offset", "broker_time", "payload", "reason"])
 
 
 FEED_ORDER = ["broker_time", "topic_partition", "msg_offset"]
