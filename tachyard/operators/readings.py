@@ -10,15 +10,6 @@ from tachyard.functions.parsing import reading_fields, valid_line_fields
 READING_COLUMNS = ["topic_partition", "msg_offset", "car_id", "speed", "acceleration", "event_time"]
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    f = reading_fields(F.col("line"))
-    return lines.select(
-        "topic_partition", "msg_offset", "broker_time", "line",
-        f["car_id"].alias("car_id"), f["speed"].alias("speed"),
-        f["acceleration"].alias("acceleration"), f["event_ms"].alias("event_ms"),
-        f["reason"].alias("reason"))
-
-
 def valid_readings(lines: DataFrame) -> DataFrame:
     """Typed readings of the valid lines; invalid lines are left out.
 
@@ -52,10 +43,15 @@ def ingest_telemetry(lines: DataFrame) -> DataFrame:
 
 
 def reading_rejects(lines: DataFrame) -> DataFrame:
-    """Records whose line is invalid, with the first failing check."""
-    return (_classified(lines)
-            .where(F.col("reason").isNotNull())
-            .select("topic_partition", "msg_offset", "broker_time", "line", "reason"))
+    """Records whose line is invalid, with the first failing check.
+
+    The cheap validity test runs on every record; the field-by-field
+    classification only on the records that fail it.
+    """
+    valid, _ = valid_line_fields(F.col("line"))
+    reason = reading_fields(F.col("line"))["reason"]
+    return lines.where(~valid).select("topic_partition", "msg_offset", "broker_time", "line",
+                                      reason.alias("reason"))
 
 
 def reject_reason_counts(lines: DataFrame) -> DataFrame:
