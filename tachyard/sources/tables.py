@@ -8,7 +8,8 @@ inferred, and every later projection or filter is pushed into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tachyard import schemas
 
@@ -23,11 +24,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     Parquet is split by row group, so a small table written as one row group
     is read by a single task.  A large table has far more splits than slots
-    and is returned unchanged: no shuffle is added at scale.
+    and is returned unchanged: no shuffle is added at scale.  The spread rows
+    are counted with an observed metric; the observation also keeps later
+    filters (line parsing) above the spread, where they run in parallel.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots).observe(Observation(), F.count(F.lit(1)).alias("records"))
     return df
 
 

@@ -70,7 +70,8 @@ class LiveViews:
         prev = sinks.previous_state(self.spark, self._path("state_latest"), batch_id, FEED_SCHEMA)
         latest = FL.latest_speed(prev.unionByName(batch), order=ORDER,
                                  keep=("broker_time", "topic_partition", "msg_offset", "avg_speed"))
-        sinks.write_version(latest.select(*FEED_COLUMNS), self._path("state_latest"), batch_id)
+        sinks.write_version(latest.select(*FEED_COLUMNS), self._path("state_latest"), batch_id,
+                            mark=False)
         return sinks.read_version(self.spark, self._path("state_latest"), batch_id, FEED_SCHEMA)
 
     def _fold_points(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -80,14 +81,14 @@ class LiveViews:
                                        keep=("broker_time", "topic_partition", "msg_offset",
                                              "avg_speed"))
         sinks.write_version(points.select(*POINTS_SCHEMA.fieldNames()),
-                            self._path("state_points"), batch_id)
+                            self._path("state_points"), batch_id, mark=False)
         return sinks.read_version(self.spark, self._path("state_points"), batch_id, POINTS_SCHEMA)
 
     def _fold_history(self, batch: DataFrame, batch_id: int) -> DataFrame:
         prev = sinks.previous_state(self.spark, self._path("state_history"), batch_id, FEED_SCHEMA)
         merged = prev.unionByName(batch)
         top = merged.orderBy(*[merged[c].desc() for c in ORDER]).limit(self.n_history)
-        sinks.write_version(top, self._path("state_history"), batch_id)
+        sinks.write_version(top, self._path("state_history"), batch_id, mark=False)
         return sinks.read_version(self.spark, self._path("state_history"), batch_id, FEED_SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,23 +97,27 @@ class LiveViews:
             if self.views & {"snapshot", "stats"}:
                 snapshot = _snapshot_view(self.roster, self._fold_latest(batch, batch_id))
                 if "snapshot" in self.views:
-                    sinks.write_version(snapshot, self._path("snapshot"), batch_id)
+                    sinks.write_version(snapshot, self._path("snapshot"), batch_id, mark=False)
                 if "stats" in self.views:
                     sinks.write_version(FL.fleet_stats(snapshot, self.limit),
-                                        self._path("stats"), batch_id)
+                                        self._path("stats"), batch_id, mark=False)
             if "series" in self.views:
                 sinks.write_version(_series_view(self._fold_points(batch, batch_id)),
-                                    self._path("series"), batch_id)
+                                    self._path("series"), batch_id, mark=False)
             if "history" in self.views:
                 sinks.write_version(
                     _history_view(self._fold_history(batch, batch_id), self.n_history, self.limit),
-                    self._path("history"), batch_id)
+                    self._path("history"), batch_id, mark=False)
+            # one marker for the whole batch: every view of this version is complete
+            sinks.mark_latest(self.spark, self.root, batch_id)
         finally:
             batch.unpersist()
 
     def current(self, view: str) -> DataFrame:
         """The newest version of ``view``; before any batch, the view of an
         empty feed (every roster vehicle at 0.0, an empty history)."""
+        if view not in self.views:
+            raise ValueError(f"view {view!r} is not maintained by this job")
         empty = self.spark.createDataFrame([], FEED_SCHEMA)
         fallback = {
             "snapshot": lambda: _snapshot_view(self.roster, empty),
@@ -120,7 +125,7 @@ class LiveViews:
             "series": lambda: _series_view(self.spark.createDataFrame([], POINTS_SCHEMA)),
             "history": lambda: _history_view(empty, self.n_history, self.limit),
         }[view]()
-        version = sinks.latest_version(self.spark, self._path(view))
+        version = sinks.latest_version(self.spark, self.root)
         if version is None:
             return fallback
         return sinks.read_version(self.spark, self._path(view), version, fallback.schema)
