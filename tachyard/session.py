@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (runtime
 # partition coalescing, skew-join splitting, broadcast conversion from measured
-# sizes) and no web UI.
+# sizes), no web UI, and streaming state kept in RocksDB (off the JVM heap,
+# spilling to local disk, with incremental changelog checkpoints) so that
+# large de-duplication or window state does not have to fit in memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
