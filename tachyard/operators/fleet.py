@@ -57,13 +57,16 @@ def fleet_snapshot(roster: DataFrame, feed: DataFrame, order=ALERT_FEED_ORDER,
                        *[c for c in keep if c != "avg_speed"])
 
 
-def fleet_stats(snapshot: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
+def fleet_stats(snapshot: DataFrame, limit: float = SPEED_LIMIT,
+                group_by: list[str] | None = None) -> DataFrame:
     """Fleet size, vehicles whose current speed is above ``limit``, and that
-    count as a two-decimal percentage of the whole roster."""
-    counted = snapshot.agg(
-        F.count(F.lit(1)).alias("total_cars"),
-        F.count_if(F.col("avg_speed") > F.lit(float(limit))).alias("overspeed_cars"))
-    return counted.select("total_cars", "overspeed_cars",
+    count as a two-decimal percentage of the whole roster (or of each group
+    of ``group_by``)."""
+    keys = list(group_by or [])
+    measures = [F.count(F.lit(1)).alias("total_cars"),
+                F.count_if(F.col("avg_speed") > F.lit(float(limit))).alias("overspeed_cars")]
+    counted = snapshot.groupBy(*keys).agg(*measures) if keys else snapshot.agg(*measures)
+    return counted.select(*keys, "total_cars", "overspeed_cars",
                           percent_text(F.col("overspeed_cars"), F.col("total_cars"))
                           .alias("overspeed_pct"))
 

@@ -11,6 +11,7 @@ sticky speeding flag.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tachyard.operators import alerts as A
 from tachyard.operators import fleet as FL
@@ -109,3 +110,29 @@ def readings_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: the newest 100 roster-fleet alerts detected from readings."""
     return RC.recent_history(_readings_alert_feed(spark, data_dir),
                              order=FL.REPORT_FEED_ORDER, time_col="window_end")
+
+
+def fleet_stats_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speeding share per home depot: roster vehicles per depot (a
+    missing depot is its own group) and those whose latest gated alert speed
+    is above 100 km/h."""
+    roster = _roster(spark, data_dir)
+    snap = FL.fleet_snapshot(roster, _alerts(spark, data_dir))
+    with_depot = snap.join(roster.select("car_id", "depot"), "car_id")
+    return FL.fleet_stats(with_depot, group_by=["depot"])
+
+
+def vehicle_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting vehicle: valid readings, first and last event time,
+    window reports, speeding windows and the highest window mean."""
+    readings = R.valid_readings(tables.reading_lines(spark, data_dir))
+    per_reading = readings.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
+    per_window = W.reports(readings).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.col("avg_speed") > F.lit(W.SPEED_LIMIT)).alias("speeding_windows"),
+        F.max("avg_speed").alias("max_avg_speed"))
+    return per_reading.join(per_window, "car_id").select(
+        "car_id", "readings", "first_event", "last_event", "windows", "speeding_windows",
+        "max_avg_speed")

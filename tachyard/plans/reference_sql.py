@@ -289,3 +289,23 @@ FROM alert_messages"""
 ALERT_FANOUT_SQL = """SELECT s.sink, topic_partition, msg_offset, payload
 FROM alert_messages, (VALUES ('dashboard'), ('archive')) AS s(sink) WHERE payload IS NOT NULL"""
 
+
+FLEET_STATS_BY_DEPOT_SQL = f"""WITH {_ALERT_CHECKED}, {_ALERT_SNAPSHOT}
+SELECT r.depot, CAST(count(*) AS BIGINT) AS total_cars,
+       CAST(count(*) FILTER (WHERE s.avg_speed > 100) AS BIGINT) AS overspeed_cars,
+       printf('%.2f%%', CAST(count(*) FILTER (WHERE s.avg_speed > 100) AS DOUBLE) / count(*) * 100)
+         AS overspeed_pct
+FROM snapshot s JOIN fleet_roster r ON s.car_id = r.car_id GROUP BY r.depot"""
+
+VEHICLE_SPEED_SUMMARY_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING},
+per_reading AS (
+  SELECT car_id, CAST(count(*) AS BIGINT) AS readings, min(event_time) AS first_event,
+         max(event_time) AS last_event FROM readings GROUP BY car_id
+),
+per_window AS (
+  SELECT car_id, CAST(count(*) AS BIGINT) AS windows,
+         CAST(count(*) FILTER (WHERE avg_speed > 100.0) AS BIGINT) AS speeding_windows,
+         max(avg_speed) AS max_avg_speed FROM reports GROUP BY car_id
+)
+SELECT p.car_id, readings, first_event, last_event, windows, speeding_windows, max_avg_speed
+FROM per_reading p JOIN per_window w ON p.car_id = w.car_id"""

@@ -42,6 +42,8 @@ JOBS = {
     "readings_alert_fleet_stats": (dashboard.readings_alert_fleet_stats,
                                    sql.READINGS_ALERT_FLEET_STATS_SQL),
     "readings_alert_history": (dashboard.readings_alert_history, sql.READINGS_ALERT_HISTORY_SQL),
+    "fleet_stats_by_depot": (dashboard.fleet_stats_by_depot, sql.FLEET_STATS_BY_DEPOT_SQL),
+    "vehicle_speed_summary": (dashboard.vehicle_speed_summary, sql.VEHICLE_SPEED_SUMMARY_SQL),
 }
 
 

@@ -120,3 +120,12 @@ def test_views_equal_record_at_a_time_model(spark, data_root):
     got_hist = RC.recent_history(gated).orderBy("recency_rank").collect()
     assert [(h.car_id, h.avg_speed, h.received_at) for h in got_hist] == [
         (h.car_id, h.avg_speed, h.broker_time) for h in history]
+
+
+def test_stats_by_depot_groups_missing_depot(spark):
+    roster = spark.createDataFrame([("car1", "north", None), ("car2", "north", None),
+                                    ("car3", None, None)], schemas.FLEET_ROSTER)
+    snap = FL.fleet_snapshot(roster, _feed(spark, [("car1", 120), ("car3", 130)]))
+    stats = FL.fleet_stats(snap.join(roster.select("car_id", "depot"), "car_id"), group_by=["depot"])
+    got = {r.depot: (r.total_cars, r.overspeed_cars, r.overspeed_pct) for r in stats.collect()}
+    assert got == {"north": (2, 1, "50.00%"), None: (1, 1, "100.00%")}
