@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachyard.functions.numeric import round_half_up_2
 from tachyard.operators import alerts as A
 from tachyard.operators import fleet as FL
 from tachyard.operators import readings as R
@@ -124,15 +125,23 @@ def fleet_stats_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporting vehicle: valid readings, first and last event time,
-    window reports, speeding windows and the highest window mean."""
-    readings = R.valid_readings(tables.reading_lines(spark, data_dir))
-    per_reading = readings.groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("readings"),
+    window reports, speeding windows and the highest rounded window mean.
+
+    One pass over the readings: the window aggregate also counts, per window,
+    the readings whose event time lies within one slide of the window start.
+    Every reading is in exactly one such window, so the per-vehicle sum of
+    that count is the number of readings.
+    """
+    windows = W.sliding_windows(R.valid_readings(tables.reading_lines(spark, data_dir)))
+    slide_us = 2_000_000
+    own = F.unix_micros("event_time") - F.unix_micros("window_start") < F.lit(slide_us)
+    per_window = windows.groupBy("car_id", "window_start").agg(
+        F.avg("speed").alias("mean_speed"), F.count_if(own).alias("own_readings"),
         F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
-    per_window = W.reports(readings).groupBy("car_id").agg(
+    rounded = per_window.withColumn("avg_speed", round_half_up_2(F.col("mean_speed")))
+    return rounded.groupBy("car_id").agg(
+        F.sum("own_readings").alias("readings"),
+        F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"),
         F.count(F.lit(1)).alias("windows"),
         F.count_if(F.col("avg_speed") > F.lit(W.SPEED_LIMIT)).alias("speeding_windows"),
         F.max("avg_speed").alias("max_avg_speed"))
-    return per_reading.join(per_window, "car_id").select(
-        "car_id", "readings", "first_event", "last_event", "windows", "speeding_windows",
-        "max_avg_speed")
