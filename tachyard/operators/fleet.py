@@ -73,7 +73,9 @@ def fleet_stats(snapshot: DataFrame, limit: float = SPEED_LIMIT,
 
 def reporting_vehicles(feed: DataFrame, roster: DataFrame, time_col: str = "broker_time") -> DataFrame:
     """Roster vehicles with at least one feed row, the time first seen and
-    the display label."""
+    the display label, in first-seen order (one row per vehicle, so the sort
+    is over a fleet-sized table)."""
     first = feed.groupBy("car_id").agg(F.min(time_col).alias("first_seen"))
     gated = first.join(roster.select("car_id"), "car_id", "left_semi")
-    return gated.select("car_id", "first_seen", vehicle_label(F.col("car_id")).alias("label"))
+    return (gated.select("car_id", "first_seen", vehicle_label(F.col("car_id")).alias("label"))
+            .orderBy("first_seen", "car_id"))

@@ -42,6 +42,17 @@ def ingest_telemetry(lines: DataFrame) -> DataFrame:
                           F.timestamp_millis(f["event_ms"]).alias("event_time"))
 
 
+def parse_readings(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed readings of raw lines.  ``on_error="fail"`` (the default) fails
+    the job on the first invalid line; ``"drop"`` leaves invalid lines out
+    (see :func:`reading_rejects` for the quarantine of those lines)."""
+    if on_error == "fail":
+        return ingest_telemetry(lines)
+    if on_error == "drop":
+        return valid_readings(lines).drop("topic_partition", "msg_offset")
+    raise ValueError("on_error must be 'fail' or 'drop'")
+
+
 def reading_rejects(lines: DataFrame) -> DataFrame:
     """Records whose line is invalid, with the first failing check.
 

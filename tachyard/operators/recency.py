@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tachyard.functions.labels import status
+from tachyard.functions.labels import status as status_label
 from tachyard.operators.fleet import ALERT_FEED_ORDER, SPEED_LIMIT
 
 SERIES_POINTS = 30
@@ -55,15 +55,15 @@ def recent_history(feed: DataFrame, n: int = HISTORY_ROWS, order=ALERT_FEED_ORDE
     return top.select(
         F.row_number().over(w).alias("recency_rank"),
         F.col(time_col).alias("received_at"), "car_id", "avg_speed",
-        status(F.col("avg_speed"), limit).alias("status"))
+        status_label(F.col("avg_speed"), limit).alias("status"))
 
 
-def history_filter(history: DataFrame, car: str = "all", state: str = "all") -> DataFrame:
+def history_filter(history: DataFrame, car: str = "all", status: str = "all") -> DataFrame:
     """Filter the capped history by vehicle and status; ``'all'`` disables a
     filter.  Ranks keep their values, so they may have gaps."""
     out = history
     if car != "all":
         out = out.where(F.col("car_id") == F.lit(car))
-    if state != "all":
-        out = out.where(F.col("status") == F.lit(state))
+    if status != "all":
+        out = out.where(F.col("status") == F.lit(status))
     return out

@@ -76,9 +76,9 @@ def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_filter(spark: SparkSession, data_dir: str, car: str = HISTORY_CAR,
-                   state: str = HISTORY_STATUS) -> DataFrame:
+                   status: str = HISTORY_STATUS) -> DataFrame:
     """The 100-row history filtered by vehicle and status after the cap."""
-    return RC.history_filter(recent_history(spark, data_dir), car, state)
+    return RC.history_filter(recent_history(spark, data_dir), car, status)
 
 
 def current_fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,24 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, value_column: st
                       F.col("value").cast("string").alias(value_column))
 
 
+# Default topic names: readings are published to "cars", alerts to "fastcars".
+READINGS_TOPIC = "cars"
+ALERTS_TOPIC = "fastcars"
+
+
+def telemetry_kafka_stream(spark: SparkSession, servers: str,
+                           topic: str = READINGS_TOPIC) -> DataFrame:
+    """The readings topic from Kafka; a new query starts at the latest offset."""
+    return kafka_stream(spark, servers, topic, "line", starting_offsets="latest")
+
+
+def alert_kafka_stream(spark: SparkSession, servers: str,
+                       topic: str = ALERTS_TOPIC) -> DataFrame:
+    """The alerts topic from Kafka; a new query starts at the earliest offset,
+    a restarted one at its saved position."""
+    return kafka_stream(spark, servers, topic, "payload", starting_offsets="earliest")
+
+
 def telemetry_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The readings topic as a stream of raw text lines."""

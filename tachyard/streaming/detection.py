@@ -140,3 +140,17 @@ def late_data_report(emitted: DataFrame, lines: DataFrame) -> DataFrame:
                     F.col("readings").alias("readings_counted"), "readings_total",
                     (F.col("readings_total") - F.col("readings")).alias("readings_left_out"),
                     F.col("avg_speed").alias("streamed_avg_speed"), "complete_avg_speed"))
+
+
+def start_detection(lines: DataFrame, out_dir: str, checkpoint: str,
+                    trigger_interval: str = "5 minutes", delay: str = WATERMARK_DELAY):
+    """Start the detection job as a long-running query.
+
+    Every trigger commits offsets, open windows and the sink together, so
+    a restart with the same ``checkpoint`` resumes without loss or repeats.
+    Returns the :class:`StreamingQuery`.
+    """
+    alerts = alert_stream(lines, delay=delay)
+    return (alerts.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger_interval).start(out_dir))

@@ -138,3 +138,15 @@ def live_views_job(spark: SparkSession, alerts: DataFrame, roster: DataFrame, wo
     live = LiveViews(spark, roster, f"{work_dir}/views", views)
     run_available(gated.writeStream.foreachBatch(live.update), f"{work_dir}/checkpoint")
     return live
+
+
+def start_live_views(spark: SparkSession, alerts: DataFrame, roster: DataFrame, work_dir: str,
+                     trigger_interval: str = "5 seconds", views=VIEWS, zone: str = "UTC"):
+    """Start the dashboard job as a long-running query; returns the query and
+    the :class:`LiveViews` whose ``current(view)`` reads the newest version."""
+    gated = FL.fleet_members(A.ingest_alerts(alerts, zone), roster)
+    live = LiveViews(spark, roster, f"{work_dir}/views", views)
+    query = (gated.writeStream.foreachBatch(live.update)
+             .option("checkpointLocation", f"{work_dir}/checkpoint")
+             .trigger(processingTime=trigger_interval).start())
+    return query, live

@@ -95,3 +95,14 @@ def test_reading_dedup_keeps_one_copy_per_offset(spark):
     copies = df.unionByName(df.where("msg_offset = 0"))
     out = R.reading_dedup(copies).orderBy("msg_offset").collect()
     assert [(r.msg_offset, r.line) for r in out] == [(0, "car1,1,1.0,1"), (1, "car1,1,1.0,1"), (2, None)]
+
+
+def test_parse_readings_modes(spark):
+    df = lines_df(spark, ["car1,120,1.0,1000", "car1,x,1.0,1000"])
+    assert R.parse_readings(df, on_error="drop").columns == [
+        "car_id", "speed", "acceleration", "event_time"]
+    assert R.parse_readings(df, on_error="drop").count() == 1
+    with pytest.raises(Exception, match="bad_speed"):
+        R.parse_readings(df).collect()
+    with pytest.raises(ValueError):
+        R.parse_readings(df, on_error="skip")

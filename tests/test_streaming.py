@@ -160,3 +160,20 @@ def test_fanout_and_sink_deliver_every_record_once(spark, scratch):
     assert out.where(F.col("payload") == "not json").count() == 4
     sink = consumers.alert_sink_job(spark, topic.stream().select("payload"), f"{scratch}/sink")
     assert sink.count() == 4 and sink.where("record_key IS NOT NULL").count() == 0
+
+
+def test_long_running_detection_resumes(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    triples = [("car1", 130, i * 1000) for i in range(20)]
+    topic.add_lines(triples[:10])
+    query = detection.start_detection(topic.stream(), f"{scratch}/out", f"{scratch}/ck",
+                                      trigger_interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    topic.add_lines(triples[10:])
+    query = detection.start_detection(topic.stream(), f"{scratch}/out", f"{scratch}/ck",
+                                      trigger_interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    out = [r.payload for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert len(out) == len(set(out)) and len(out) > 0

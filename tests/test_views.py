@@ -57,7 +57,7 @@ def test_gate_latest_and_share(spark):
     assert stats.overspeed_pct == "10.00%" and snap["car1"] == 90.0
     hist_df = RC.recent_history(FL.fleet_members(_feed(spark, feed + [("car1", 90)]),
                                                  _roster(spark)))
-    normal = RC.history_filter(hist_df, state="normal").collect()
+    normal = RC.history_filter(hist_df, status="normal").collect()
     assert len(normal) == 1 and normal[0].recency_rank == 1
 
 
