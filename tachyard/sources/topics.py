@@ -49,9 +49,9 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, value_column: st
                       F.col("value").cast("string").alias(value_column))
 
 
-# Default topic names: readings are published to "cars", alerts to "fastcars".
-READINGS_TOPIC = "cars"
-ALERTS_TOPIC = "fastcars"
+# Default topic names for the readings and the published alerts.
+READINGS_TOPIC = "vehicle-readings"
+ALERTS_TOPIC = "speeding-alerts"
 
 
 def telemetry_kafka_stream(spark: SparkSession, servers: str,
