@@ -10,15 +10,17 @@ from tachyard.functions.parsing import reading_fields, valid_line_fields
 READING_COLUMNS = ["topic_partition", "msg_offset", "car_id", "speed", "acceleration", "event_time"]
 
 
-def valid_readings(lines: DataFrame) -> DataFrame:
+def valid_readings(lines: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """Typed readings of the valid lines; invalid lines are left out.
 
     Repeated records stay.  Event time comes from the line, never from the
-    broker's append time.
+    broker's append time (which ``keep_broker_time`` carries along as the
+    arrival time, for lateness analysis).
     """
     valid, f = valid_line_fields(F.col("line"))
+    arrival = [F.col("broker_time")] if keep_broker_time else []
     return (lines.where(valid)
-            .select("topic_partition", "msg_offset", f["car_id"].alias("car_id"),
+            .select("topic_partition", "msg_offset", *arrival, f["car_id"].alias("car_id"),
                     f["speed"].alias("speed"), f["acceleration"].alias("acceleration"),
                     F.timestamp_millis(f["event_ms"]).alias("event_time")))
 

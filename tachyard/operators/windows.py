@@ -20,12 +20,16 @@ WINDOW_SLIDE = "2 seconds"
 SPEED_LIMIT = 100.0
 
 
-def _window(size: str, slide: str | None):
+def window_column(size: str = WINDOW_SIZE, slide: str | None = WINDOW_SLIDE):
+    """The ``window`` struct of ``event_time`` (tumbling when slide == size)."""
     if slide is None or slide == size:
         return F.window("event_time", size)
     return F.window("event_time", size, slide)
 
 
+_window = window_column
+
+
 def sliding_windows(readings: DataFrame, size: str = WINDOW_SIZE,
                     slide: str = WINDOW_SLIDE) -> DataFrame:
     """One row per (reading, window) with window_start <= event_time < window_end."""

@@ -30,7 +30,7 @@ checked AS (
   FROM classified
 ),
 readings AS (
-  SELECT topic_partition, msg_offset, car_id, speed, acceleration, ms,
+  SELECT topic_partition, msg_offset, broker_time, car_id, speed, acceleration, ms,
          make_timestamp(ms * 1000) AS event_time
   FROM checked WHERE reason IS NULL
 )"""
@@ -309,3 +309,38 @@ per_window AS (
 )
 SELECT p.car_id, readings, first_event, last_event, windows, speeding_windows, max_avg_speed
 FROM per_reading p JOIN per_window w ON p.car_id = w.car_id"""
+
+# Lateness under a watermark following arrival order: a reading counts in a
+# window when the largest event time seen before it is below end + 2 s.
+_LATE_PAIRS = """
+arrived AS (
+  SELECT *, max(ms) OVER (ORDER BY broker_time, topic_partition, msg_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ms
+  FROM readings
+),
+late_pairs AS (
+  SELECT a.*, (a.ms - (((a.ms % 2000) + 2000) % 2000)) - k * 2000 AS start_ms
+  FROM arrived a, range(3) AS t(k)
+),
+late_windows AS (
+  SELECT car_id, start_ms,
+         CAST(count(*) FILTER (WHERE seen_ms IS NULL OR seen_ms < start_ms + 5000 + 2000) AS BIGINT) AS readings_counted,
+         CAST(count(*) FILTER (WHERE seen_ms >= start_ms + 5000 + 2000) AS BIGINT) AS readings_left_out,
+         CAST(sum(speed) FILTER (WHERE seen_ms IS NULL OR seen_ms < start_ms + 5000 + 2000) AS DOUBLE)
+           / count(*) FILTER (WHERE seen_ms IS NULL OR seen_ms < start_ms + 5000 + 2000) AS mean_speed
+  FROM late_pairs WHERE ms < start_ms + 5000 GROUP BY car_id, start_ms
+)"""
+
+LATE_DATA_SQL = f"""WITH {_CLASSIFIED}, {_LATE_PAIRS}
+SELECT car_id, make_timestamp(start_ms * 1000) AS window_start,
+       make_timestamp((start_ms + 5000) * 1000) AS window_end, readings_counted, readings_left_out,
+       floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_speed
+FROM late_windows"""
+
+ARRIVAL_ORDER_ALERTS_SQL = f"""WITH {_CLASSIFIED}, {_LATE_PAIRS}
+SELECT car_id, floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_speed,
+       make_timestamp(start_ms * 1000) AS window_start,
+       make_timestamp((start_ms + 5000) * 1000) AS window_end
+FROM late_windows
+WHERE readings_counted > 0 AND start_ms + 5000 + 2000 <= (SELECT max(ms) FROM readings)
+  AND floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) > 100.0"""
