@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachyard import schemas
 from tachyard.operators import alerts as A
 from tachyard.operators import fleet as FL
 from tachyard.sources import sinks
@@ -127,5 +126,3 @@ def kafka_alert_sink(messages: DataFrame, servers: str, topic: str, checkpoint:
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint).outputMode("append").start())
 
-
-ALERT_TABLE_SCHEMA = schemas.ALERT_MESSAGES
