@@ -40,11 +40,6 @@ def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reading_dedup(tables.reading_lines(spark, data_dir))
 
 
-def event_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings with event time taken from the payload (batch form)."""
-    return _readings(spark, data_dir)
-
-
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid reading in every 5 s window, sliding by 2 s, holding it."""
     return W.sliding_windows(_readings(spark, data_dir))
