@@ -344,3 +344,11 @@ SELECT car_id, floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_sp
 FROM late_windows
 WHERE readings_counted > 0 AND start_ms + 5000 + 2000 <= (SELECT max(ms) FROM readings)
   AND floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) > 100.0"""
+
+# Current status from the windows the detection stream has closed when the
+# whole topic arrives at once: window ends at least 2 s below the largest event time.
+LIVE_CURRENT_STATUS_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING},
+report_feed AS (SELECT * FROM reports
+                WHERE epoch_ms(window_end) + 2000 <= (SELECT max(ms) FROM readings)),
+{_REPORT_SNAPSHOT}
+{_stats('report_snapshot')}"""

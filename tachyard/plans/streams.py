@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tachyard import schemas
 from tachyard.session import new_work_dir
 from tachyard.sources import tables, topics
 from tachyard.streaming import consumers, detection
-from tachyard.streaming.views import live_views_job
+from tachyard.streaming.views import live_status_job, live_views_job
 
 FANOUT_SINKS = ["dashboard", "archive"]
 
@@ -119,3 +120,15 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     the fleet statistics; the other views are in the same work folder."""
     return _live(spark, data_dir, ("snapshot", "stats", "series", "history"),
                  "live_views").current("stats")
+
+
+def live_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two chained streams: the detection job lands every closed window
+    report, and the dashboard job consumes that sink as a stream to keep each
+    roster vehicle's current status; returns the maintained statistics."""
+    work = new_work_dir(spark, "live_current_status")
+    detection.report_stream_job(spark, _lines_path(data_dir), f"{work}/detect")
+    reports = topics.folder_stream(spark, f"{work}/detect/reports", schemas.REPORT)
+    live = live_status_job(spark, reports, tables.fleet_roster(spark, data_dir), f"{work}/views",
+                           views=("snapshot", "stats"))
+    return live.current("stats")

@@ -12,8 +12,9 @@ same version and no batch overwrites what it reads.  State stays bounded:
 * speed series: at most 30 points per vehicle (per-vehicle top-N);
 * history: at most 100 rows (fleet-wide top-N).
 
-Feed order is ``(broker_time, topic_partition, msg_offset)``, so the result
-does not depend on how records were split into batches.
+The same job runs over the detection job's window reports (every closed
+window, not only alerts), which gives each vehicle's current status instead
+of a speeding flag that sticks until the next alert.
 """
 
 from __future__ import annotations
@@ -28,86 +29,109 @@ from tachyard.operators import recency as RC
 from tachyard.sources import sinks
 from tachyard.streaming.runner import run_available
 
-ORDER = FL.ALERT_FEED_ORDER
-FEED_SCHEMA = StructType([
+class Feed:
+    """How a feed is ordered and which column is its time.
+
+    The alert feed is ordered by ``(broker_time, topic_partition,
+    msg_offset)`` with the broker time as time; the report feed (window
+    reports from the detection job) by ``(window_end, car_id)`` with the
+    window end as time.  Results do not depend on how rows were split into
+    batches, only on this order.
+    """
+
+    def __init__(self, schema: StructType, order: list[str], time_col: str):
+        self.schema, self.order, self.time_col = schema, list(order), time_col
+        self.columns = schema.fieldNames()
+        self.values = [c for c in self.columns if c != "car_id"]
+        self.points_schema = StructType(list(schema.fields)
+                                        + [StructField("recency_rank", IntegerType())])
+
+
+ALERT_FEED = Feed(StructType([
     StructField("car_id", StringType()),
     StructField("broker_time", TimestampType()),
     StructField("topic_partition", IntegerType()),
     StructField("msg_offset", LongType()),
     StructField("avg_speed", DoubleType()),
-])
-POINTS_SCHEMA = StructType(list(FEED_SCHEMA.fields) + [StructField("recency_rank", IntegerType())])
-VIEWS = ("snapshot", "stats", "series", "history")
-FEED_COLUMNS = FEED_SCHEMA.fieldNames()
-
-
-def _snapshot_view(roster: DataFrame, latest: DataFrame) -> DataFrame:
-    return FL.fleet_snapshot(roster, latest, order=ORDER)
-
-
-def _series_view(points: DataFrame) -> DataFrame:
-    return RC.speed_series(points)
+]), FL.ALERT_FEED_ORDER, "broker_time")
 
+REPORT_FEED = Feed(StructType([
+    StructField("car_id", StringType()),
+    StructField("window_end", TimestampType()),
+    StructField("avg_speed", DoubleType()),
+]), FL.REPORT_FEED_ORDER, "window_end")
 
-def _history_view(history: DataFrame, n: int, limit: float) -> DataFrame:
-    return RC.recent_history(history, n=n, limit=limit)
+VIEWS = ("snapshot", "stats", "series", "history")
 
 
 class LiveViews:
-    """Folds micro-batches of gated alerts into the four dashboard views."""
+    """Folds micro-batches of a gated feed into the four dashboard views."""
 
     def __init__(self, spark: SparkSession, roster: DataFrame, root: str,
                  views=VIEWS, series_points: int = RC.SERIES_POINTS,
-                 history_rows: int = RC.HISTORY_ROWS, limit: float = FL.SPEED_LIMIT):
+                 history_rows: int = RC.HISTORY_ROWS, limit: float = FL.SPEED_LIMIT,
+                 feed: Feed = ALERT_FEED):
         self.spark, self.roster, self.root = spark, roster, root.rstrip("/")
         self.views = set(views)
         self.n_points, self.n_history, self.limit = series_points, history_rows, limit
+        self.feed = feed
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _snapshot_view(self, latest: DataFrame) -> DataFrame:
+        return FL.fleet_snapshot(self.roster, latest, order=self.feed.order)
+
+    def _series_view(self, points: DataFrame) -> DataFrame:
+        return RC.speed_series(points, time_col=self.feed.time_col)
+
+    def _history_view(self, history: DataFrame) -> DataFrame:
+        return RC.recent_history(history, n=self.n_history, order=self.feed.order,
+                                 time_col=self.feed.time_col, limit=self.limit)
+
     def _fold_latest(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        prev = sinks.previous_state(self.spark, self._path("state_latest"), batch_id, FEED_SCHEMA)
-        latest = FL.latest_speed(prev.unionByName(batch), order=ORDER,
-                                 keep=("broker_time", "topic_partition", "msg_offset", "avg_speed"))
-        sinks.write_version(latest.select(*FEED_COLUMNS), self._path("state_latest"), batch_id,
-                            mark=False)
-        return sinks.read_version(self.spark, self._path("state_latest"), batch_id, FEED_SCHEMA)
+        schema = self.feed.schema
+        prev = sinks.previous_state(self.spark, self._path("state_latest"), batch_id, schema)
+        latest = FL.latest_speed(prev.unionByName(batch), order=self.feed.order,
+                                 keep=tuple(self.feed.values))
+        sinks.write_version(latest.select(*self.feed.columns), self._path("state_latest"),
+                            batch_id, mark=False)
+        return sinks.read_version(self.spark, self._path("state_latest"), batch_id, schema)
 
     def _fold_points(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        prev = sinks.previous_state(self.spark, self._path("state_points"), batch_id, POINTS_SCHEMA)
+        schema = self.feed.points_schema
+        prev = sinks.previous_state(self.spark, self._path("state_points"), batch_id, schema)
         merged = prev.drop("recency_rank").unionByName(batch)
-        points = RC.recent_per_vehicle(merged, n=self.n_points, order=ORDER,
-                                       keep=("broker_time", "topic_partition", "msg_offset",
-                                             "avg_speed"))
-        sinks.write_version(points.select(*POINTS_SCHEMA.fieldNames()),
-                            self._path("state_points"), batch_id, mark=False)
-        return sinks.read_version(self.spark, self._path("state_points"), batch_id, POINTS_SCHEMA)
+        points = RC.recent_per_vehicle(merged, n=self.n_points, order=self.feed.order,
+                                       keep=tuple(self.feed.values))
+        sinks.write_version(points.select(*schema.fieldNames()), self._path("state_points"),
+                            batch_id, mark=False)
+        return sinks.read_version(self.spark, self._path("state_points"), batch_id, schema)
 
     def _fold_history(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        prev = sinks.previous_state(self.spark, self._path("state_history"), batch_id, FEED_SCHEMA)
+        schema = self.feed.schema
+        prev = sinks.previous_state(self.spark, self._path("state_history"), batch_id, schema)
         merged = prev.unionByName(batch)
-        top = merged.orderBy(*[merged[c].desc() for c in ORDER]).limit(self.n_history)
+        top = merged.orderBy(*[merged[c].desc() for c in self.feed.order]).limit(self.n_history)
         sinks.write_version(top, self._path("state_history"), batch_id, mark=False)
-        return sinks.read_version(self.spark, self._path("state_history"), batch_id, FEED_SCHEMA)
+        return sinks.read_version(self.spark, self._path("state_history"), batch_id, schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*FEED_COLUMNS).persist()
+        batch = batch.select(*self.feed.columns).persist()
         try:
             if self.views & {"snapshot", "stats"}:
-                snapshot = _snapshot_view(self.roster, self._fold_latest(batch, batch_id))
+                snapshot = self._snapshot_view(self._fold_latest(batch, batch_id))
                 if "snapshot" in self.views:
                     sinks.write_version(snapshot, self._path("snapshot"), batch_id, mark=False)
                 if "stats" in self.views:
                     sinks.write_version(FL.fleet_stats(snapshot, self.limit),
                                         self._path("stats"), batch_id, mark=False)
             if "series" in self.views:
-                sinks.write_version(_series_view(self._fold_points(batch, batch_id)),
+                sinks.write_version(self._series_view(self._fold_points(batch, batch_id)),
                                     self._path("series"), batch_id, mark=False)
             if "history" in self.views:
-                sinks.write_version(
-                    _history_view(self._fold_history(batch, batch_id), self.n_history, self.limit),
-                    self._path("history"), batch_id, mark=False)
+                sinks.write_version(self._history_view(self._fold_history(batch, batch_id)),
+                                    self._path("history"), batch_id, mark=False)
             # one marker for the whole batch: every view of this version is complete
             sinks.mark_latest(self.spark, self.root, batch_id)
         finally:
@@ -118,12 +142,13 @@ class LiveViews:
         empty feed (every roster vehicle at 0.0, an empty history)."""
         if view not in self.views:
             raise ValueError(f"view {view!r} is not maintained by this job")
-        empty = self.spark.createDataFrame([], FEED_SCHEMA)
+        empty = self.spark.createDataFrame([], self.feed.schema)
         fallback = {
-            "snapshot": lambda: _snapshot_view(self.roster, empty),
-            "stats": lambda: FL.fleet_stats(_snapshot_view(self.roster, empty), self.limit),
-            "series": lambda: _series_view(self.spark.createDataFrame([], POINTS_SCHEMA)),
-            "history": lambda: _history_view(empty, self.n_history, self.limit),
+            "snapshot": lambda: self._snapshot_view(empty),
+            "stats": lambda: FL.fleet_stats(self._snapshot_view(empty), self.limit),
+            "series": lambda: self._series_view(
+                self.spark.createDataFrame([], self.feed.points_schema)),
+            "history": lambda: self._history_view(empty),
         }[view]()
         version = sinks.latest_version(self.spark, self.root)
         if version is None:
@@ -150,3 +175,13 @@ def start_live_views(spark: SparkSession, alerts: DataFrame, roster: DataFrame,
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(processingTime=trigger_interval).start())
     return query, live
+
+
+def live_status_job(spark: SparkSession, reports: DataFrame, roster: DataFrame, work_dir: str,
+                    views=VIEWS) -> LiveViews:
+    """Run the dashboard views over a stream of window reports (for example
+    the sink of :func:`tachyard.streaming.detection.report_stream_job`)."""
+    gated = FL.fleet_members(reports.select("car_id", "window_end", "avg_speed"), roster)
+    live = LiveViews(spark, roster, f"{work_dir}/views", views, feed=REPORT_FEED)
+    run_available(gated.writeStream.foreachBatch(live.update), f"{work_dir}/checkpoint")
+    return live

@@ -177,3 +177,24 @@ def test_long_running_detection_resumes(spark, scratch):
     query.stop()
     out = [r.payload for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert len(out) == len(set(out)) and len(out) > 0
+
+
+def test_live_views_over_reports_equal_batch_current_status(spark, scratch):
+    from tachyard.streaming.views import live_status_job
+
+    roster = spark.createDataFrame([(f"car{i}", None, None) for i in range(4)],
+                                   schemas.FLEET_ROSTER)
+    topic = Topic(spark, f"{scratch}/reports", schemas.REPORT)
+    rows = [(f"car{i % 5}", 80.0 + (i * 13) % 50, at(i * 2000), at(i * 2000 + 5000))
+            for i in range(90)]
+    for part in (rows[:30], rows[30:60], rows[60:]):
+        topic.add_rows(spark.createDataFrame(part, schemas.REPORT))
+        live = live_status_job(spark, topic.stream(), roster, f"{scratch}/job")
+    reports = spark.createDataFrame(rows, schemas.REPORT)
+    snap = FL.fleet_snapshot(roster, reports, order=FL.REPORT_FEED_ORDER)
+    assert sorted(live.current("snapshot").collect()) == sorted(snap.collect())
+    assert live.current("stats").collect() == FL.fleet_stats(snap).collect()
+    gated = FL.fleet_members(reports, roster)
+    assert (live.current("history").orderBy("recency_rank").collect()
+            == RC.recent_history(gated, order=FL.REPORT_FEED_ORDER, time_col="window_end")
+            .orderBy("recency_rank").collect())
