@@ -198,3 +198,24 @@ def test_live_views_over_reports_equal_batch_current_status(spark, scratch):
     assert (live.current("history").orderBy("recency_rank").collect()
             == RC.recent_history(gated, order=FL.REPORT_FEED_ORDER, time_col="window_end")
             .orderBy("recency_rank").collect())
+
+
+def test_failed_sink_fails_the_batch_and_replay_delivers_once(spark, scratch):
+    import os
+
+    import pytest
+
+    topic = Topic(spark, f"{scratch}/alerts", schemas.ALERT_MESSAGES)
+    topic.add_rows(_alert_rows(spark, [("car1", 101.0, 0), ("car2", 150.0, 0)], 0))
+    work = f"{scratch}/fan"
+    # a plain file where the second sink's folder belongs makes its write fail
+    os.makedirs(f"{work}/sinks", exist_ok=True)
+    blocker = f"{work}/sinks/archive"
+    with open(blocker, "w") as fh:
+        fh.write("not a folder")
+    with pytest.raises(Exception):
+        consumers.fanout_job(spark, topic.stream(), ["dashboard", "archive"], work)
+    os.remove(blocker)
+    out = consumers.fanout_job(spark, topic.stream(), ["dashboard", "archive"], work)
+    counts = {r.sink: r["count"] for r in out.groupBy("sink").count().collect()}
+    assert counts == {"dashboard": 2, "archive": 2}
