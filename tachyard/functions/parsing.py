@@ -36,6 +36,11 @@ MAX_EPOCH_MS = 9_223_372_036_854_775
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_speed", "bad_acceleration", "bad_time")
 
 
+def _time_in_range(event_ms: Column) -> Column:
+    # a two-sided comparison: abs() of the smallest 64-bit value overflows
+    return event_ms.between(F.lit(-MAX_EPOCH_MS), F.lit(MAX_EPOCH_MS))
+
+
 def field(line: Column, index: int) -> Column:
     """Field ``index`` (from 0) of a comma-separated line, or the last field
     when the line has fewer commas; a cheap string slice with no array."""
@@ -53,8 +58,7 @@ def valid_line_fields(line: Column) -> tuple[Column, dict[str, Column]]:
     """
     speed = field(line, 1).try_cast("int")
     event_ms = field(line, 3).try_cast("bigint")
-    valid = (line.rlike(VALID_LINE) & speed.isNotNull()
-             & (F.abs(event_ms) <= F.lit(MAX_EPOCH_MS)))
+    valid = line.rlike(VALID_LINE) & speed.isNotNull() & _time_in_range(event_ms)
     accel = F.regexp_replace(field(line, 2), EDGE_CONTROL, "").try_cast("double")
     return F.coalesce(valid, F.lit(False)), {
         "car_id": field(line, 0), "speed": speed, "acceleration": accel, "event_ms": event_ms}
@@ -74,7 +78,7 @@ def reading_fields(line: Column) -> dict[str, Column]:
     speed = F.when(speed_text.rlike(INTEGER_TEXT), speed_text.try_cast("int"))
     accel = F.when(accel_text.rlike(DOUBLE_TEXT), accel_text.try_cast("double"))
     event_ms = F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint"))
-    time_ok = event_ms.isNotNull() & (F.abs(event_ms) <= F.lit(MAX_EPOCH_MS))
+    time_ok = event_ms.isNotNull() & _time_in_range(event_ms)
 
     reason = (
         F.when(line.isNull(), F.lit("null_line"))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tachyard.functions.parsing import reading_fields, valid_line_fields
 
-READING_COLUMNS = ["topic_partition", "msg_offset", "car_id", "speed", "acceleration", "event_time"]
-
-
 def valid_readings(lines: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """Typed readings of the valid lines; invalid lines are left out.
 

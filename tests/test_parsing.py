@@ -46,6 +46,7 @@ REJECTED = [
     ("car1,120,1.0,1.709516e12", "bad_time"),
     ("car1,120,1.0,,x", "bad_time"),
     ("car1,120,1.0,99999999999999999999", "bad_time"),
+    ("car1,120,1.0,-9223372036854775808", "bad_time"),
 ]
 
 
