@@ -31,14 +31,17 @@ EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 VALID_LINE = (r"^[^,]*,[+-]?[0-9]+,[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
               r"(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*,[+-]?[0-9]+(?:,|\z)")
 
-# Millisecond times whose microsecond value still fits a Spark timestamp.
-MAX_EPOCH_MS = 9_223_372_036_854_775
+# Event times must lie between 0001-01-03 and 9999-12-30 (UTC), inclusive:
+# outside the years 1 to 9999 a timestamp cannot be collected or exported,
+# near the 64-bit limit window bounds overflow, and the margins keep every
+# window bound (up to 5 s away) and local-time conversions inside the range.
+MIN_EPOCH_MS = -62_135_424_000_000
+MAX_EPOCH_MS = 253_402_214_399_999
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_speed", "bad_acceleration", "bad_time")
 
 
 def _time_in_range(event_ms: Column) -> Column:
-    # a two-sided comparison: abs() of the smallest 64-bit value overflows
-    return event_ms.between(F.lit(-MAX_EPOCH_MS), F.lit(MAX_EPOCH_MS))
+    return event_ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
 
 
 def field(line: Column, index: int) -> Column:

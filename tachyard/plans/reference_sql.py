@@ -25,7 +25,7 @@ checked AS (
       WHEN NOT regexp_matches(line, '(?s)^(?:[^,]*,){3}.*?[^,]') THEN 'too_few_fields'
       WHEN speed IS NULL THEN 'bad_speed'
       WHEN acceleration IS NULL THEN 'bad_acceleration'
-      WHEN ms IS NULL OR ms NOT BETWEEN -9223372036854775 AND 9223372036854775 THEN 'bad_time'
+      WHEN ms IS NULL OR ms NOT BETWEEN -62135424000000 AND 253402214399999 THEN 'bad_time'
     END AS reason
   FROM classified
 ),

@@ -24,6 +24,8 @@ ACCEPTED = [
     ("car1,120,1.0,-2000", ("car1", 120, 1.0, -2000)),
     ("CAR1 ,120,1.0,1000", ("CAR1 ", 120, 1.0, 1000)),
     ("car1,2147483647,1.0,1000", ("car1", 2147483647, 1.0, 1000)),
+    ("car1,1,1.0,253402214399999", ("car1", 1, 1.0, 253402214399999)),
+    ("car1,1,1.0,-62135424000000", ("car1", 1, 1.0, -62135424000000)),
 ]
 
 REJECTED = [
@@ -47,6 +49,9 @@ REJECTED = [
     ("car1,120,1.0,,x", "bad_time"),
     ("car1,120,1.0,99999999999999999999", "bad_time"),
     ("car1,120,1.0,-9223372036854775808", "bad_time"),
+    ("car1,120,1.0,9223372036854775", "bad_time"),
+    ("car1,120,1.0,253402214400000", "bad_time"),
+    ("car1,120,1.0,-62135424000001", "bad_time"),
 ]
 
 
@@ -107,3 +112,9 @@ def test_parse_readings_modes(spark):
         R.parse_readings(df).collect()
     with pytest.raises(ValueError):
         R.parse_readings(df, on_error="skip")
+
+
+def test_extreme_times_keep_windows_collectable(spark):
+    df = lines_df(spark, ["car1,120,1.0,253402214399999", "car1,120,1.0,-62135424000000"])
+    from tachyard.operators import windows as W
+    assert len(W.reports(R.valid_readings(df)).collect()) == 5
