@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tachyard.functions.numeric import round_half_up_2
