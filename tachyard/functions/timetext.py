@@ -15,20 +15,35 @@ from pyspark.sql import functions as F
 WINDOW_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$"
 
 
+# The epoch as a timestamp without time zone.
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def _utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ, computed from
+    its epoch microseconds so that no session time zone is involved."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
 def to_local_text(ts: Column, zone: str = "UTC") -> Column:
-    """Format an instant as local time in ``zone``, JDK timestamp style."""
-    local = F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
-    full = F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    trimmed = F.regexp_replace(full, "0+$", "")
-    return F.when(ts.isNotNull(),
-                  F.when(trimmed.endswith(F.lit(".")), F.concat(trimmed, F.lit("0")))
-                  .otherwise(trimmed))
+    """Format an instant as local time in ``zone``, JDK timestamp style.
+
+    The text comes from casting a zone-free local time to string, which
+    prints the fraction without trailing zeros; a whole second gets ``.0``.
+    (``date_format`` would reinterpret the local time in the session zone.)
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall_clock(ts))
+    text = local.cast("string")
+    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
 
 
 def parse_local_text(text: Column, zone: str = "UTC") -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.f{1,9}]`` as local time in ``zone``.
 
-    Other forms, and impossible dates, give null.
+    The zone id is appended to the text and parsed with it, so the instant
+    does not depend on the session time zone.  Other forms, and impossible
+    dates, give null; fractions beyond microseconds are truncated.
     """
-    local = F.when(text.rlike(WINDOW_TEXT), text.try_cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), local).cast("timestamp")
+    zoned = F.concat(text, F.lit(" " + zone))
+    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] VV"))
+    return F.when(text.rlike(WINDOW_TEXT), parsed)
