@@ -128,8 +128,8 @@ alert_checked AS (
       WHEN coalesce(json_type(payload, '$.avgSpeed'), '') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN 'bad_avg_speed'
       WHEN coalesce(json_type(payload, '$.start'), '') <> 'VARCHAR'
         OR coalesce(json_type(payload, '$.end'), '') <> 'VARCHAR'
-        OR NOT regexp_full_match(json_extract_string(payload, '$.start'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?')
-        OR NOT regexp_full_match(json_extract_string(payload, '$.end'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?')
+        OR NOT regexp_full_match(json_extract_string(payload, '$.start'), '[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?')
+        OR NOT regexp_full_match(json_extract_string(payload, '$.end'), '[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?')
         OR TRY_CAST(json_extract_string(payload, '$.start') AS TIMESTAMP) IS NULL
         OR TRY_CAST(json_extract_string(payload, '$.end') AS TIMESTAMP) IS NULL THEN 'bad_window'
     END AS reason
