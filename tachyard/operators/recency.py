@@ -9,6 +9,8 @@ newest ``n`` and a single task merges those bounded lists.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tachyard.operators.fleet import ALERT_FEED_ORDER, SPEED_LIMIT
 
 SERIES_POINTS = 30
 HISTORY_ROWS = 100
+# Inputs with more partitions than this reach the fleet-wide top-N through an
+# intermediate tier, so the final task merges about sqrt(partitions) lists.
+TREE_FAN_IN = 1024
 
 
 def _desc(order):
@@ -45,12 +50,34 @@ def speed_series(recent: DataFrame, time_col: str = "broker_time") -> DataFrame:
                 x["time"].alias("time"), x["speed"].alias("speed"))).alias("points")))
 
 
+def newest(feed: DataFrame, n: int, order=ALERT_FEED_ORDER,
+           fan_in: int = TREE_FAN_IN) -> DataFrame:
+    """The newest ``n`` rows in feed order (in no particular row order).
+
+    ``orderBy(...).limit(n)`` keeps ``n`` rows per input partition and merges
+    them in one task.  With more than ``fan_in`` partitions, the partitions
+    are first grouped (about sqrt(partitions) groups, each group a run of
+    whole partitions) and reduced to ``n`` rows per group with a partial and
+    a final window limit, so the last task merges groups, not partitions.
+    Which partition a row lands in does not change the result.
+    """
+    parts = feed.rdd.getNumPartitions()
+    if parts > fan_in:
+        groups = max(2, int(math.sqrt(parts)))
+        w = Window.partitionBy("newest_group").orderBy(*_desc(order))
+        feed = (feed.withColumn("newest_group", F.spark_partition_id() % groups)
+                .withColumn("newest_rank", F.row_number().over(w))
+                .where(F.col("newest_rank") <= n)
+                .drop("newest_group", "newest_rank"))
+    return feed.orderBy(*_desc(order)).limit(n)
+
+
 def recent_history(feed: DataFrame, n: int = HISTORY_ROWS, order=ALERT_FEED_ORDER,
                    time_col: str = "broker_time", limit: float = SPEED_LIMIT) -> DataFrame:
     """The newest ``n`` feed rows, newest first, as (rank, time, vehicle,
     speed, status).  Ranks are numbered after the limit, over ``n`` rows."""
     cols = list(dict.fromkeys(list(order) + [time_col, "car_id", "avg_speed"]))
-    top = feed.select(*cols).orderBy(*_desc(order)).limit(n)
+    top = newest(feed.select(*cols), n, order)
     w = Window.orderBy(*_desc(order))
     return top.select(
         F.row_number().over(w).alias("recency_rank"),

@@ -4,6 +4,8 @@ import collections
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import BASE
 from tachyard import schemas
 from tachyard.operators import alerts as A
@@ -129,3 +131,22 @@ def test_stats_by_depot_groups_missing_depot(spark):
     stats = FL.fleet_stats(snap.join(roster.select("car_id", "depot"), "car_id"), group_by=["depot"])
     got = {r.depot: (r.total_cars, r.overspeed_cars, r.overspeed_pct) for r in stats.collect()}
     assert got == {"north": (2, 1, "50.00%"), None: (1, 1, "100.00%")}
+
+
+def test_newest_through_an_intermediate_tier_equals_plain_top_n(spark):
+    import random
+
+    rnd = random.Random(3)
+    reports = [(f"car{rnd.randint(0, 9)}", rnd.randint(90, 140)) for _ in range(3000)]
+    feed = _feed(spark, reports)
+    spread = feed.repartition(64)
+    tiered = RC.newest(spread, 100, fan_in=8)
+    plain = RC.newest(spread, 100, fan_in=10_000)
+    from test_plans import plan_of
+
+    assert "WindowGroupLimit" in plan_of(tiered)
+    assert "WindowGroupLimit" not in plan_of(plain)
+    assert sorted(tiered.collect()) == sorted(plain.collect())
+    assert sorted(plain.collect()) == sorted(feed.orderBy(
+        F.col("broker_time").desc(), F.col("topic_partition").desc(),
+        F.col("msg_offset").desc()).limit(100).collect())
