@@ -29,13 +29,28 @@ def _desc(order):
 
 
 def recent_per_vehicle(feed: DataFrame, n: int = SERIES_POINTS, order=ALERT_FEED_ORDER,
-                       keep=("broker_time", "avg_speed", "window_start", "window_end")) -> DataFrame:
-    """Each vehicle's newest ``n`` rows, ``recency_rank`` 1 the newest."""
-    w = Window.partitionBy("car_id").orderBy(*_desc(order))
+                       keep=("broker_time", "avg_speed", "window_start", "window_end"),
+                       fan_in: int = TREE_FAN_IN) -> DataFrame:
+    """Each vehicle's newest ``n`` rows, ``recency_rank`` 1 the newest.
+
+    With more than ``fan_in`` input partitions, rows are first reduced to
+    ``n`` per vehicle and partition group (as in :func:`newest`), so a vehicle
+    that sends a third of all rows reaches its final task as about
+    sqrt(partitions) short lists instead of one list per partition.
+    """
     cols = list(dict.fromkeys(list(keep) + list(order)))
-    ranked = (feed.select("car_id", *[c for c in cols if c != "car_id"])
-              .withColumn("recency_rank", F.row_number().over(w))
-              .where(F.col("recency_rank") <= n))
+    rows = feed.select("car_id", *[c for c in cols if c != "car_id"])
+    parts = rows.rdd.getNumPartitions()
+    if parts > fan_in:
+        groups = max(2, int(math.sqrt(parts)))
+        tier = Window.partitionBy("car_id", "recent_group").orderBy(*_desc(order))
+        rows = (rows.withColumn("recent_group", F.spark_partition_id() % groups)
+                .withColumn("recent_rank", F.row_number().over(tier))
+                .where(F.col("recent_rank") <= n)
+                .drop("recent_group", "recent_rank"))
+    w = Window.partitionBy("car_id").orderBy(*_desc(order))
+    ranked = rows.withColumn("recency_rank", F.row_number().over(w)).where(
+        F.col("recency_rank") <= n)
     return ranked.select("car_id", "recency_rank", *[c for c in keep if c != "car_id"])
 
 

@@ -150,3 +150,15 @@ def test_newest_through_an_intermediate_tier_equals_plain_top_n(spark):
     assert sorted(plain.collect()) == sorted(feed.orderBy(
         F.col("broker_time").desc(), F.col("topic_partition").desc(),
         F.col("msg_offset").desc()).limit(100).collect())
+
+
+def test_per_vehicle_tier_equals_plain_top_n(spark):
+    import random
+
+    rnd = random.Random(4)
+    reports = [(rnd.choice(["car7"] * 5 + ["car1", "car2"]), rnd.randint(90, 140))
+               for _ in range(3000)]
+    spread = _feed(spark, reports).repartition(64)
+    tiered = RC.recent_per_vehicle(spread, fan_in=8)
+    plain = RC.recent_per_vehicle(spread, fan_in=10_000)
+    assert sorted(tiered.collect()) == sorted(plain.collect())
