@@ -9,8 +9,6 @@ newest ``n`` and a single task merges those bounded lists.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,35 +17,43 @@ from tachyard.operators.fleet import ALERT_FEED_ORDER, SPEED_LIMIT
 
 SERIES_POINTS = 30
 HISTORY_ROWS = 100
-# Inputs with more partitions than this reach the fleet-wide top-N through an
-# intermediate tier, so the final task merges about sqrt(partitions) lists.
-TREE_FAN_IN = 1024
+# Input partitions are grouped into at most this many groups before the final
+# top-N, so the last task merges at most this many short lists, however many
+# partitions the input has.
+TIER_GROUPS = 1024
 
 
 def _desc(order):
     return [F.col(c).desc() for c in order]
 
 
+def _tiered(rows: DataFrame, keys: list[str], n: int, order, groups: int) -> DataFrame:
+    """Reduce ``rows`` to ``n`` per key and group of input partitions.
+
+    Each input partition belongs to one group, so the partial window limit
+    before the shuffle already cuts every partition to ``n`` rows per key,
+    and each group's task keeps ``n`` of what its partitions sent.  Which
+    group a row lands in does not change the final top-N.
+    """
+    w = Window.partitionBy(*keys, "tier_group").orderBy(*_desc(order))
+    return (rows.withColumn("tier_group", F.spark_partition_id() % F.lit(groups))
+            .withColumn("tier_rank", F.row_number().over(w))
+            .where(F.col("tier_rank") <= n)
+            .drop("tier_group", "tier_rank"))
+
+
 def recent_per_vehicle(feed: DataFrame, n: int = SERIES_POINTS, order=ALERT_FEED_ORDER,
                        keep=("broker_time", "avg_speed", "window_start", "window_end"),
-                       fan_in: int = TREE_FAN_IN) -> DataFrame:
+                       groups: int = TIER_GROUPS) -> DataFrame:
     """Each vehicle's newest ``n`` rows, ``recency_rank`` 1 the newest.
 
-    With more than ``fan_in`` input partitions, rows are first reduced to
-    ``n`` per vehicle and partition group (as in :func:`newest`), so a vehicle
-    that sends a third of all rows reaches its final task as about
-    sqrt(partitions) short lists instead of one list per partition.
+    Rows are first reduced to ``n`` per vehicle and group of input
+    partitions, so a vehicle that sends a third of all rows reaches its final
+    task as at most ``groups`` short lists, not one list per partition.
     """
     cols = list(dict.fromkeys(list(keep) + list(order)))
     rows = feed.select("car_id", *[c for c in cols if c != "car_id"])
-    parts = rows.rdd.getNumPartitions()
-    if parts > fan_in:
-        groups = max(2, int(math.sqrt(parts)))
-        tier = Window.partitionBy("car_id", "recent_group").orderBy(*_desc(order))
-        rows = (rows.withColumn("recent_group", F.spark_partition_id() % groups)
-                .withColumn("recent_rank", F.row_number().over(tier))
-                .where(F.col("recent_rank") <= n)
-                .drop("recent_group", "recent_rank"))
+    rows = _tiered(rows, ["car_id"], n, order, groups)
     w = Window.partitionBy("car_id").orderBy(*_desc(order))
     ranked = rows.withColumn("recency_rank", F.row_number().over(w)).where(
         F.col("recency_rank") <= n)
@@ -66,25 +72,14 @@ def speed_series(recent: DataFrame, time_col: str = "broker_time") -> DataFrame:
 
 
 def newest(feed: DataFrame, n: int, order=ALERT_FEED_ORDER,
-           fan_in: int = TREE_FAN_IN) -> DataFrame:
+           groups: int = TIER_GROUPS) -> DataFrame:
     """The newest ``n`` rows in feed order (in no particular row order).
 
-    ``orderBy(...).limit(n)`` keeps ``n`` rows per input partition and merges
-    them in one task.  With more than ``fan_in`` partitions, the partitions
-    are first grouped (about sqrt(partitions) groups, each group a run of
-    whole partitions) and reduced to ``n`` rows per group with a partial and
-    a final window limit, so the last task merges groups, not partitions.
-    Which partition a row lands in does not change the result.
+    A plain ``orderBy(...).limit(n)`` sends ``n`` rows from every input
+    partition to one task.  Here partitions are first reduced per group, so
+    the last task merges at most ``groups`` lists of ``n`` rows.
     """
-    parts = feed.rdd.getNumPartitions()
-    if parts > fan_in:
-        groups = max(2, int(math.sqrt(parts)))
-        w = Window.partitionBy("newest_group").orderBy(*_desc(order))
-        feed = (feed.withColumn("newest_group", F.spark_partition_id() % groups)
-                .withColumn("newest_rank", F.row_number().over(w))
-                .where(F.col("newest_rank") <= n)
-                .drop("newest_group", "newest_rank"))
-    return feed.orderBy(*_desc(order)).limit(n)
+    return _tiered(feed, [], n, order, groups).orderBy(*_desc(order)).limit(n)
 
 
 def recent_history(feed: DataFrame, n: int = HISTORY_ROWS, order=ALERT_FEED_ORDER,

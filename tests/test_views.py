@@ -140,12 +140,11 @@ def test_newest_through_an_intermediate_tier_equals_plain_top_n(spark):
     reports = [(f"car{rnd.randint(0, 9)}", rnd.randint(90, 140)) for _ in range(3000)]
     feed = _feed(spark, reports)
     spread = feed.repartition(64)
-    tiered = RC.newest(spread, 100, fan_in=8)
-    plain = RC.newest(spread, 100, fan_in=10_000)
+    tiered = RC.newest(spread, 100, groups=8)
+    plain = RC.newest(spread, 100, groups=1)
     from test_plans import plan_of
 
     assert "WindowGroupLimit" in plan_of(tiered)
-    assert "WindowGroupLimit" not in plan_of(plain)
     assert sorted(tiered.collect()) == sorted(plain.collect())
     assert sorted(plain.collect()) == sorted(feed.orderBy(
         F.col("broker_time").desc(), F.col("topic_partition").desc(),
@@ -159,6 +158,6 @@ def test_per_vehicle_tier_equals_plain_top_n(spark):
     reports = [(rnd.choice(["car7"] * 5 + ["car1", "car2"]), rnd.randint(90, 140))
                for _ in range(3000)]
     spread = _feed(spark, reports).repartition(64)
-    tiered = RC.recent_per_vehicle(spread, fan_in=8)
-    plain = RC.recent_per_vehicle(spread, fan_in=10_000)
+    tiered = RC.recent_per_vehicle(spread, groups=8)
+    plain = RC.recent_per_vehicle(spread, groups=1)
     assert sorted(tiered.collect()) == sorted(plain.collect())
