@@ -50,10 +50,12 @@ def recent_per_vehicle(feed: DataFrame, n: int = SERIES_POINTS, order=ALERT_FEED
     Rows are first reduced to ``n`` per vehicle and group of input
     partitions, so a vehicle that sends a third of all rows reaches its final
     task as at most ``groups`` short lists, not one list per partition.
+    ``groups`` of 0 or 1 skips that tier (for small, bounded inputs).
     """
     cols = list(dict.fromkeys(list(keep) + list(order)))
     rows = feed.select("car_id", *[c for c in cols if c != "car_id"])
-    rows = _tiered(rows, ["car_id"], n, order, groups)
+    if groups > 1:
+        rows = _tiered(rows, ["car_id"], n, order, groups)
     w = Window.partitionBy("car_id").orderBy(*_desc(order))
     ranked = rows.withColumn("recency_rank", F.row_number().over(w)).where(
         F.col("recency_rank") <= n)
@@ -77,17 +79,20 @@ def newest(feed: DataFrame, n: int, order=ALERT_FEED_ORDER,
 
     A plain ``orderBy(...).limit(n)`` sends ``n`` rows from every input
     partition to one task.  Here partitions are first reduced per group, so
-    the last task merges at most ``groups`` lists of ``n`` rows.
+    the last task merges at most ``groups`` lists of ``n`` rows.  ``groups``
+    of 0 or 1 skips that tier.
     """
-    return _tiered(feed, [], n, order, groups).orderBy(*_desc(order)).limit(n)
+    rows = _tiered(feed, [], n, order, groups) if groups > 1 else feed
+    return rows.orderBy(*_desc(order)).limit(n)
 
 
 def recent_history(feed: DataFrame, n: int = HISTORY_ROWS, order=ALERT_FEED_ORDER,
-                   time_col: str = "broker_time", limit: float = SPEED_LIMIT) -> DataFrame:
+                   time_col: str = "broker_time", limit: float = SPEED_LIMIT,
+                   groups: int = TIER_GROUPS) -> DataFrame:
     """The newest ``n`` feed rows, newest first, as (rank, time, vehicle,
     speed, status).  Ranks are numbered after the limit, over ``n`` rows."""
     cols = list(dict.fromkeys(list(order) + [time_col, "car_id", "avg_speed"]))
-    top = newest(feed.select(*cols), n, order)
+    top = newest(feed.select(*cols), n, order, groups)
     w = Window.orderBy(*_desc(order))
     return top.select(
         F.row_number().over(w).alias("recency_rank"),

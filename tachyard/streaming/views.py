@@ -87,7 +87,7 @@ class LiveViews:
 
     def _history_view(self, history: DataFrame) -> DataFrame:
         return RC.recent_history(history, n=self.n_history, order=self.feed.order,
-                                 time_col=self.feed.time_col, limit=self.limit)
+                                 time_col=self.feed.time_col, limit=self.limit, groups=0)
 
     def _fold_latest(self, batch: DataFrame, batch_id: int) -> DataFrame:
         schema = self.feed.schema
@@ -102,8 +102,9 @@ class LiveViews:
         schema = self.feed.points_schema
         prev = sinks.previous_state(self.spark, self._path("state_points"), batch_id, schema)
         merged = prev.drop("recency_rank").unionByName(batch)
+        # one micro-batch plus bounded state: no intermediate top-N tier
         points = RC.recent_per_vehicle(merged, n=self.n_points, order=self.feed.order,
-                                       keep=tuple(self.feed.values))
+                                       keep=tuple(self.feed.values), groups=0)
         sinks.write_version(points.select(*schema.fieldNames()), self._path("state_points"),
                             batch_id, mark=False)
         return sinks.read_version(self.spark, self._path("state_points"), batch_id, schema)
