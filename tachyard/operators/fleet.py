@@ -71,7 +71,8 @@ def fleet_stats(snapshot: DataFrame, limit: float = SPEED_LIMIT,
                           .alias("overspeed_pct"))
 
 
-def reporting_vehicles(feed: DataFrame, roster: DataFrame, time_col: str = "broker_time") -> DataFrame:
+def reporting_vehicles(feed: DataFrame, roster: DataFrame,
+                       time_col: str = "broker_time") -> DataFrame:
     """Roster vehicles with at least one feed row, the time first seen and
     the display label, in first-seen order (one row per vehicle, so the sort
     is over a fleet-sized table)."""
