@@ -71,5 +71,10 @@ def reject_reason_counts(lines: DataFrame) -> DataFrame:
 
 def reading_dedup(lines: DataFrame) -> DataFrame:
     """One row per (topic_partition, msg_offset): records read twice after a
-    restart are equal in every column, so any copy is the row."""
-    return lines.dropDuplicates(["topic_partition", "msg_offset"])
+    restart are equal in every column, so any copy is the row.
+
+    Because the copies are equal, a distinct over the whole record gives the
+    same rows as de-duplicating on the key, and it runs as a hash aggregate
+    (``dropDuplicates`` keeps string columns in its buffer and sorts twice).
+    """
+    return lines.distinct()
