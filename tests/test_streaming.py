@@ -219,3 +219,49 @@ def test_failed_sink_fails_the_batch_and_replay_delivers_once(spark, scratch):
     out = consumers.fanout_job(spark, topic.stream(), ["dashboard", "archive"], work)
     counts = {r.sink: r["count"] for r in out.groupBy("sink").count().collect()}
     assert counts == {"dashboard": 2, "archive": 2}
+
+
+
+def test_live_views_replay_a_batch_that_failed_halfway(spark, scratch):
+    import pytest
+
+    from tachyard.streaming.runner import run_available
+    from tachyard.streaming.views import LiveViews
+
+    class BreaksOnce(LiveViews):
+        """Fails in batch 1 after the snapshot, statistics and series of that
+        version were written, as a lost executor or driver would."""
+
+        broken = False
+
+        def _fold_history(self, batch, batch_id):
+            if batch_id == 1 and not BreaksOnce.broken:
+                BreaksOnce.broken = True
+                raise RuntimeError("made-up failure for the test")
+            return super()._fold_history(batch, batch_id)
+
+    roster = spark.createDataFrame([(f"car{i}", None, None) for i in range(5)],
+                                   schemas.FLEET_ROSTER)
+    topic = Topic(spark, f"{scratch}/alerts", schemas.ALERT_MESSAGES)
+    triples = [(f"car{i % 6}", 95 + (i * 11) % 40, i * 2) for i in range(90)]
+
+    def run(views_class):
+        gated = FL.fleet_members(A.ingest_alerts(topic.stream()), roster)
+        live = views_class(spark, roster, f"{scratch}/job/views")
+        run_available(gated.writeStream.foreachBatch(live.update), f"{scratch}/job/checkpoint")
+        return live
+
+    topic.add_rows(_alert_rows(spark, triples[:40], 0))
+    run(BreaksOnce)
+    topic.add_rows(_alert_rows(spark, triples[40:], 40))
+    with pytest.raises(Exception):
+        run(BreaksOnce)
+    live = run(LiveViews)
+    alerts = A.ingest_alerts(spark.read.parquet(topic.path))
+    gated = FL.fleet_members(alerts, roster)
+    snap = FL.fleet_snapshot(roster, alerts)
+    assert sorted(live.current("snapshot").collect()) == sorted(snap.collect())
+    assert (live.current("history").orderBy("recency_rank").collect()
+            == RC.recent_history(gated).orderBy("recency_rank").collect())
+    assert sorted(live.current("series").collect()) == sorted(
+        RC.speed_series(RC.recent_per_vehicle(gated)).collect())
