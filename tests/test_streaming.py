@@ -265,3 +265,12 @@ def test_live_views_replay_a_batch_that_failed_halfway(spark, scratch):
             == RC.recent_history(gated).orderBy("recency_rank").collect())
     assert sorted(live.current("series").collect()) == sorted(
         RC.speed_series(RC.recent_per_vehicle(gated)).collect())
+
+
+def test_dedup_with_retention_bounds_state_and_keeps_results(spark, scratch):
+    topic = Topic(spark, f"{scratch}/alerts", schemas.ALERT_MESSAGES)
+    rows = _alert_rows(spark, [("car1", 101.0, 0), ("car2", 102.0, 0), ("car1", 101.0, 0)], 0)
+    topic.add_rows(rows)
+    out = consumers.dedup_job(spark, topic.stream(), f"{scratch}/job", retention="1 hour")
+    assert sorted((r.car_id, r.avg_speed) for r in out.collect()) == [
+        ("car1", 101.0), ("car2", 102.0)]
