@@ -37,8 +37,13 @@ def export_alerts(alerts: DataFrame, zone: str = "UTC") -> DataFrame:
             .where(F.col("payload").isNotNull()))
 
 
-def _json_type(value) -> F.Column:
-    return F.schema_of_variant(value)
+# Type names ``schema_of_variant`` gives a JSON number, by size and form.
+JSON_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def _json_type(path: str) -> F.Column:
+    """Type name of the JSON value at ``path`` of the parsed payload."""
+    return F.schema_of_variant(F.try_variant_get("v", path, "variant"))
 
 
 def _checked(messages: DataFrame, zone: str) -> DataFrame:
@@ -46,15 +51,14 @@ def _checked(messages: DataFrame, zone: str) -> DataFrame:
     parsed = messages.select("topic_partition", "msg_offset", "broker_time", "payload",
                              v.alias("v"))
     car = F.try_variant_get("v", "$.carId", "string")
-    car_type = _json_type(F.try_variant_get("v", "$.carId", "variant"))
-    speed_type = _json_type(F.try_variant_get("v", "$.avgSpeed", "variant"))
+    car_type = _json_type("$.carId")
+    speed_type = _json_type("$.avgSpeed")
     speed = F.try_variant_get("v", "$.avgSpeed", "double")
-    start_type = _json_type(F.try_variant_get("v", "$.start", "variant"))
-    end_type = _json_type(F.try_variant_get("v", "$.end", "variant"))
+    start_type = _json_type("$.start")
+    end_type = _json_type("$.end")
     start = parse_local_text(F.try_variant_get("v", "$.start", "string"), zone)
     end = parse_local_text(F.try_variant_get("v", "$.end", "string"), zone)
-    is_number = (speed_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
-                 | speed_type.startswith("DECIMAL"))
+    is_number = speed_type.isin(*JSON_NUMBER_TYPES) | speed_type.startswith("DECIMAL")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(F.col("v").isNull() | ~F.col("payload").rlike(JSON_OBJECT_START),
