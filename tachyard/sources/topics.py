@@ -10,6 +10,7 @@ becomes the text column and the key is ignored.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,23 @@ from tachyard import schemas
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder (or one file) with a fixed schema."""
+    """Stream the Parquet files of a folder (or one file) with a fixed schema.
+
+    A single-file topic is read by as many tasks as the file has row groups,
+    so its records are spread round-robin over the task slots; the spread
+    rows are counted with an observed metric, which also keeps the parsing
+    filters above the spread.  A folder is read as it is.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
         reader = reader.option("pathGlobFilter", os.path.basename(local))
-        path = os.path.dirname(local)
+        stream = reader.parquet(os.path.dirname(local))
+        slots = spark.sparkContext.defaultParallelism
+        name = f"records_read_{uuid.uuid4().hex[:8]}"
+        return stream.repartition(slots).observe(name, F.count(F.lit(1)).alias("records"))
     return reader.parquet(path)
 
 
