@@ -118,3 +118,14 @@ def test_extreme_times_keep_windows_collectable(spark):
     df = lines_df(spark, ["car1,120,1.0,253402214399999", "car1,120,1.0,-62135424000000"])
     from tachyard.operators import windows as W
     assert len(W.reports(R.valid_readings(df)).collect()) == 5
+
+
+def test_reading_dedup_is_one_row_per_key_on_odd_tables(spark, data_root):
+    import os
+
+    from tachyard.sources import tables
+
+    lines = tables.reading_lines(spark, os.path.join(data_root, "odd"))
+    out = R.reading_dedup(lines)
+    assert out.groupBy("topic_partition", "msg_offset").count().where("count > 1").count() == 0
+    assert out.count() == lines.select("topic_partition", "msg_offset").distinct().count()
