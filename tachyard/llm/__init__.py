@@ -1 +1,11 @@
-"""Operators that prepare text corpora for language-model training."""
+"""Operators that prepare text corpora for language-model training.
+
+Functions of this package that run in Python workers are sent along with the job,
+so executors need no copy of it.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
