@@ -113,7 +113,8 @@ def encode(docs: DataFrame, ranks: DataFrame, id_col: str = "doc_id", text_col:
         list(zip(frequent["word"].tolist(), np.where(sizes < MOST_IDS, places * MOST_IDS + sizes, 0).tolist())),
         "word string, place int").where(F.col("place") % MOST_IDS > 0), "word", "place")
     encoded = F.transform(words, lambda word: let(find(known, word), lambda place: F.when(
-        place.isNotNull(), F.slice(together, F.floor(place / MOST_IDS).cast("int") + 2, place % MOST_IDS))
+        place.isNotNull(), let(F.floor(place / MOST_IDS).cast("int"), lambda at: F.transform(
+            F.sequence(at + 1, at + place % MOST_IDS), lambda i: F.get(together, i))))
         .otherwise(fold_merges(word, table))))
     return docs.select(F.col(id_col), F.flatten(encoded).alias("ids"))
 
