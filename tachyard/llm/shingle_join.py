@@ -39,7 +39,7 @@ from tachyard.llm.tables import stored
 SHINGLE = 3
 PERCENT = 90
 BLOCK = 1500
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 
 
 def shingle_sets(texts: list[bytes], length: int = SHINGLE) -> list[np.ndarray]:
@@ -69,10 +69,10 @@ def _counts(docs: DataFrame) -> np.ndarray:
             for _, texts in blocks(batch["text"].tolist()):
                 found = np.concatenate(shingle_sets(texts))
                 total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"counts": [total.tobytes()]})
+        yield pd.DataFrame({"counts": [total.astype(np.int32).tobytes()]})
     parts = docs.select("text").mapInPandas(count, "counts binary").rdd.map(
-        lambda row: np.frombuffer(row["counts"], np.int64))
-    return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int64)
+        lambda row: np.frombuffer(row["counts"], np.int32))
+    return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int32)
 
 
 def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
