@@ -31,17 +31,14 @@ EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 VALID_LINE = (r"^[^,]*,[+-]?[0-9]+,[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
               r"(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*,[+-]?[0-9]+(?:,|\z)")
 
-# Event times must lie between 0001-01-03 and 9999-12-30 (UTC), inclusive:
-# outside the years 1 to 9999 a timestamp cannot be collected or exported,
-# near the 64-bit limit window bounds overflow, and the margins keep every
-# window bound (up to 5 s away) and local-time conversions inside the range.
-MIN_EPOCH_MS = -62_135_424_000_000
-MAX_EPOCH_MS = 253_402_214_399_999
+# Milliseconds a timestamp can hold, with room for the bounds of the windows around it.
+MAX_TIMESTAMP_MS = 9_223_372_000_000_000
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_speed", "bad_acceleration", "bad_time")
 
 
-def _time_in_range(event_ms: Column) -> Column:
-    return event_ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
+def event_timestamp(event_ms: Column) -> Column:
+    """The event time; null for the few 64-bit values beyond a timestamp's range."""
+    return F.when(event_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(event_ms))
 
 
 def field(line: Column, index: int) -> Column:
@@ -61,7 +58,7 @@ def valid_line_fields(line: Column) -> tuple[Column, dict[str, Column]]:
     """
     speed = field(line, 1).try_cast("int")
     event_ms = field(line, 3).try_cast("bigint")
-    valid = line.rlike(VALID_LINE) & speed.isNotNull() & _time_in_range(event_ms)
+    valid = line.rlike(VALID_LINE) & speed.isNotNull() & event_ms.isNotNull()
     accel = F.regexp_replace(field(line, 2), EDGE_CONTROL, "").try_cast("double")
     return F.coalesce(valid, F.lit(False)), {
         "car_id": field(line, 0), "speed": speed, "acceleration": accel, "event_ms": event_ms}
@@ -81,14 +78,13 @@ def reading_fields(line: Column) -> dict[str, Column]:
     speed = F.when(speed_text.rlike(INTEGER_TEXT), speed_text.try_cast("int"))
     accel = F.when(accel_text.rlike(DOUBLE_TEXT), accel_text.try_cast("double"))
     event_ms = F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint"))
-    time_ok = event_ms.isNotNull() & _time_in_range(event_ms)
 
     reason = (
         F.when(line.isNull(), F.lit("null_line"))
         .when(~line.rlike(ENOUGH_FIELDS), F.lit("too_few_fields"))
         .when(speed.isNull(), F.lit("bad_speed"))
         .when(accel.isNull(), F.lit("bad_acceleration"))
-        .when(~time_ok, F.lit("bad_time"))
+        .when(event_ms.isNull(), F.lit("bad_time"))
     )
     return {
         "car_id": F.get(parts, 0),

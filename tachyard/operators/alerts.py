@@ -33,8 +33,7 @@ def export_alerts(alerts: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("avg_speed").alias("avgSpeed"),
         to_local_text(F.col("window_start"), zone).alias("start"),
         to_local_text(F.col("window_end"), zone).alias("end")))
-    return (alerts.select("car_id", "window_start", payload.alias("payload"))
-            .where(F.col("payload").isNotNull()))
+    return alerts.select("car_id", "window_start", payload.alias("payload"))
 
 
 # Type names ``schema_of_variant`` gives a JSON number, by size and form.
@@ -47,21 +46,24 @@ def _json_type(path: str) -> F.Column:
 
 
 def _checked(messages: DataFrame, zone: str) -> DataFrame:
-    v = F.try_parse_json(F.col("payload"))
+    # The parser stops after the first value.  Inside an array, followed by a mark that
+    # only the whole payload can give, text after the object is noticed.
+    mark = F.sha2("payload", 256)
+    v = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), mark, F.lit('"]')))
     parsed = messages.select("topic_partition", "msg_offset", "broker_time", "payload",
                              v.alias("v"))
-    car = F.try_variant_get("v", "$.carId", "string")
-    car_type = _json_type("$.carId")
-    speed_type = _json_type("$.avgSpeed")
-    speed = F.try_variant_get("v", "$.avgSpeed", "double")
-    start_type = _json_type("$.start")
-    end_type = _json_type("$.end")
-    start = parse_local_text(F.try_variant_get("v", "$.start", "string"), zone)
-    end = parse_local_text(F.try_variant_get("v", "$.end", "string"), zone)
+    car = F.try_variant_get("v", "$[0].carId", "string")
+    car_type = _json_type("$[0].carId")
+    speed_type = _json_type("$[0].avgSpeed")
+    speed = F.try_variant_get("v", "$[0].avgSpeed", "double")
+    start_type = _json_type("$[0].start")
+    end_type = _json_type("$[0].end")
+    start = parse_local_text(F.try_variant_get("v", "$[0].start", "string"), zone)
+    end = parse_local_text(F.try_variant_get("v", "$[0].end", "string"), zone)
     is_number = speed_type.isin(*JSON_NUMBER_TYPES) | speed_type.startswith("DECIMAL")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.col("v").isNull() | ~F.col("payload").rlike(JSON_OBJECT_START),
+        .when(F.coalesce(F.try_variant_get("v", "$[1]", "string") != mark, F.lit(True)) | ~F.col("payload").rlike(JSON_OBJECT_START),
               F.lit("not_json_object"))
         .when(F.coalesce(car_type, F.lit("")) != F.lit("STRING"), F.lit("bad_car_id"))
         .when(~F.coalesce(is_number, F.lit(False)) | speed.isNull(), F.lit("bad_avg_speed"))

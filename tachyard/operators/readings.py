@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tachyard.functions.parsing import reading_fields, valid_line_fields
+from tachyard.functions.parsing import event_timestamp, reading_fields, valid_line_fields
+
 
 def valid_readings(lines: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """Typed readings of the valid lines; invalid lines are left out.
@@ -19,7 +20,7 @@ def valid_readings(lines: DataFrame, keep_broker_time: bool = False) -> DataFram
     return (lines.where(valid)
             .select("topic_partition", "msg_offset", *arrival, f["car_id"].alias("car_id"),
                     f["speed"].alias("speed"), f["acceleration"].alias("acceleration"),
-                    F.timestamp_millis(f["event_ms"]).alias("event_time")))
+                    event_timestamp(f["event_ms"]).alias("event_time")))
 
 
 def ingest_telemetry(lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def ingest_telemetry(lines: DataFrame) -> DataFrame:
                                    F.lit(" offset "), F.col("msg_offset").cast("string")))))
     return checked.select(f["car_id"].alias("car_id"), f["speed"].alias("speed"),
                           f["acceleration"].alias("acceleration"),
-                          F.timestamp_millis(f["event_ms"]).alias("event_time"))
+                          event_timestamp(f["event_ms"]).alias("event_time"))
 
 
 def parse_readings(lines: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tachyard.operators import alerts as A
 from tachyard.operators import fleet as FL
 from tachyard.operators import labels as LB
+from tachyard.session import new_work_dir
 from tachyard.sources import tables
+from tachyard.sources.sinks import quarantine
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,8 @@ def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of alert messages that cannot be loaded, with the reason."""
-    return A.alert_rejects(tables.alert_messages(spark, data_dir))
+    return quarantine(A.alert_rejects(tables.alert_messages(spark, data_dir)),
+                      f"{new_work_dir(spark, 'alert_rejects')}/table")
 
 
 def alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from tachyard.operators import alerts as A
 from tachyard.operators import labels as LB
 from tachyard.operators import readings as R
 from tachyard.operators import windows as W
+from tachyard.session import new_work_dir
 from tachyard.sources import tables
+from tachyard.sources.sinks import quarantine
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of invalid reading records with their first failing check."""
-    return R.reading_rejects(tables.reading_lines(spark, data_dir))
+    return quarantine(R.reading_rejects(tables.reading_lines(spark, data_dir)),
+                      f"{new_work_dir(spark, 'reading_rejects')}/table")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

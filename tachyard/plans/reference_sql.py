@@ -25,13 +25,14 @@ checked AS (
       WHEN NOT regexp_matches(line, '(?s)^(?:[^,]*,){3}.*?[^,]') THEN 'too_few_fields'
       WHEN speed IS NULL THEN 'bad_speed'
       WHEN acceleration IS NULL THEN 'bad_acceleration'
-      WHEN ms IS NULL OR ms NOT BETWEEN -62135424000000 AND 253402214399999 THEN 'bad_time'
+      WHEN ms IS NULL THEN 'bad_time'
     END AS reason
   FROM classified
 ),
 readings AS (
   SELECT topic_partition, msg_offset, broker_time, car_id, speed, acceleration, ms,
-         make_timestamp(ms * 1000) AS event_time
+         CASE WHEN ms BETWEEN -9223372000000000 AND 9223372000000000
+              THEN make_timestamp(ms * 1000) END AS event_time
   FROM checked WHERE reason IS NULL
 )"""
 

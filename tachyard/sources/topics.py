@@ -9,9 +9,6 @@ becomes the text column and the key is ignored.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,35 +20,29 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder (or one file) with a fixed schema.
 
-    A single-file topic is read by as many tasks as the file has row groups,
-    so its records are spread round-robin over the task slots; the spread
-    rows are counted with an observed metric, which also keeps the parsing
-    filters above the spread.  A folder is read as it is.
+    The path is given as a pattern that matches only itself, which the file source
+    accepts for a single file as well as for a folder.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
-        stream = reader.parquet(os.path.dirname(local))
-        slots = spark.sparkContext.defaultParallelism
-        name = f"records_read_{uuid.uuid4().hex[:8]}"
-        return stream.repartition(slots).observe(name, F.count(F.lit(1)).alias("records"))
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, value_column: str,
-                 starting_offsets: str = "latest") -> DataFrame:
+                 starting_offsets: str = "latest", max_offsets: int = 10_000_000) -> DataFrame:
     """Stream a Kafka topic as (topic_partition, msg_offset, broker_time, text).
 
     ``starting_offsets`` applies only when the query has no checkpoint yet;
-    afterwards the query resumes from its saved offsets.
+    afterwards the query resumes from its saved offsets.  A micro-batch takes at most
+    ``max_offsets`` records, so a backlog is worked off in bounded steps.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
+           .option("maxOffsetsPerTrigger", max_offsets)
            .load())
     return raw.select(F.col("partition").alias("topic_partition"),
                       F.col("offset").alias("msg_offset"),

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tachyard.sources import tables
 from tachyard.plans import alerts, dashboard, lateness, readings
 
 
@@ -30,9 +31,10 @@ def test_window_mean_is_partial_then_one_exchange(spark, data_dir):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_parsing_stays_above_the_small_input_spread(spark, data_dir):
-    plan = plan_of(readings.valid_readings(spark, data_dir))
-    assert plan.index("RLIKE") < plan.index("CollectMetrics")
+def test_filters_reach_the_scan_and_nothing_is_spread(spark, data_dir):
+    plan = plan_of(tables.reading_lines(spark, data_dir).where("topic_partition = 3"))
+    assert "EqualTo(topic_partition,3)" in plan[plan.index("PushedFilters"):]
+    assert "Exchange" not in plan_of(readings.valid_readings(spark, data_dir))
 
 
 def test_alert_payload_parsed_once(spark, data_dir):
