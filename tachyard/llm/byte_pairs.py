@@ -1,141 +1,93 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of whole tables.
 
-A text is split into words by the vocabulary's pattern.  A word that is a token is its
-own encoding.  Any other starts as an array of single bytes, and a fold joins the
-adjacent pair of lowest rank, leftmost first, until no pair has a rank.  Bytes are kept
-as hexadecimal text.  Ranks come from a literal map, hashed into buckets because Spark
-searches a map from its start.
+A text is split into words by the vocabulary's pattern.  Every distinct word that a task
+meets is encoded once: it starts as single bytes, and a fold joins the adjacent pair of
+lowest rank, leftmost first, until no pair has a rank.  Decoding concatenates the bytes
+of each id.  Ids are kept packed, as consecutive little-endian 32-bit integers.
 
-Frequent words are encoded once.  A word is frequent if it makes up at least one in
-``FREQUENT`` of all words, so there are never more than that many, and their encodings
-also fit a literal table.  Rare words are folded where they stand, so results never
-depend on what is frequent.
-
-Decoding looks up the bytes of each id and concatenates them.
+The work is a map over rows without a shuffle.  A task keeps at most ``KEPT_WORDS``
+encoded words and starts afresh beyond that, so memory is bounded.
 
 Defined cases: a null or empty text has no ids and decodes to nothing; repeated rows are
-encoded alike.  The fold takes time with the square of one word's length, so a single
-word of many thousand letters is slow.
+encoded alike; a single word of any length takes time in proportion to its length, times
+a logarithm.
 """
 
 from __future__ import annotations
 
-import base64
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tachyard.llm.tables import stored
-
-FREQUENT = 1 << 20
-MOST_IDS = 64  # of a frequent word that is kept in the literal
-NO_RANK = (1 << 31) - 1
-GAP = r"\p{IsWhite_Space}"
-# The vocabulary's split pattern, with its white space spelled out for Java.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + GAP + r"\p{L}\p{N}]+|"
-         + GAP + r"+(?!\P{IsWhite_Space})|" + GAP + "+")
-
-
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """``token`` and ``rank`` of a rank file on the driver."""
-    with open(path, "rb") as file:
-        rows = [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, file)]
-    return spark.createDataFrame(rows, "token binary, rank int")
-
-
-def hash_table(rows: DataFrame, key: str, value: str) -> tuple[Column, int]:
-    """A bounded map from hexadecimal text to integers as one literal.
-
-    Each bucket is a text such as `` 6162:17 63:4 ``.
-    """
-    size = max(16, 2 * rows.count())
-    filled = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(size)).cast("int").alias("at")).agg(
-        F.concat_ws(" ", F.lit(""), F.collect_list(F.concat_ws(":", key, value))).alias("entries"))
-    buckets = [""] * size
-    for at, entries in filled.collect():
-        buckets[at] = entries
-    return F.split(F.lit("\n".join(buckets)), "\n"), size
-
-
-def find(table: tuple[Column, int], key: Column) -> Column:
-    """The number that a map has for ``key``, or null."""
-    buckets, size = table
-    bucket = F.get(buckets, F.pmod(F.xxhash64(key), F.lit(size)).cast("int"))
-    return let(F.concat(F.lit(" "), key, F.lit(":")), lambda mark: let(bucket, lambda entries: F.when(
-        F.contains(entries, mark),
-        F.substring_index(F.call_function("substring_index", entries, mark, F.lit(-1)), " ", 1)
-        .cast("int"))))
-
-
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` evaluated once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def fold_merges(word: Column, ranks: tuple[Column, int]) -> Column:
-    """The token ids of one word, given as hexadecimal text."""
-    size = (F.length(word) / 2).cast("int")
-    single = F.transform(F.sequence(F.lit(1), size), lambda at: F.substring(word, 2 * at - 1, F.lit(2)))
-
-    def merge(parts: Column, _: Column) -> Column:
-        pairs = F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda part, at: F.struct(
-            F.coalesce(find(ranks, F.concat(F.get(parts, at), part)), F.lit(NO_RANK)).alias("rank"),
-            at.alias("at")))
-        return let(F.array_min(pairs), lambda best: F.when(
-            F.coalesce(best["rank"], F.lit(NO_RANK)) == NO_RANK, parts).otherwise(F.concat(
-                F.slice(parts, F.lit(1), best["at"]),
-                F.array(F.concat(F.get(parts, best["at"]), F.get(parts, best["at"] + 1))),
-                F.slice(parts, best["at"] + 3, F.size(parts)))))
-
-    merged = F.aggregate(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))), single, merge)
-    return let(find(ranks, word), lambda rank: F.when(rank.isNotNull(), F.array(rank)).otherwise(
-        F.transform(merged, lambda part: find(ranks, part))))
-
-
-def split_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
-
-
-def encode(docs: DataFrame, ranks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and the token ``ids`` of every text."""
-    table = hash_table(ranks.select(F.hex("token").alias("token"), "rank"), "token", "rank")
-    words = F.transform(split_words(F.col(text_col)), lambda word: F.hex(word))
-    counts = stored(docs.select(F.explode(words).alias("word")).groupBy("word").count(), "words")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") * FREQUENT >= total).select(
-        "word", fold_merges(F.col("word"), table).alias("ids")).toPandas()
-    # All frequent words' ids in one array; the map has each word's place and length there.
-    sizes = frequent["ids"].map(len).to_numpy(int) if len(frequent) else np.zeros(0, int)
-    places = np.concatenate(([0], np.cumsum(sizes)[:-1])) if len(frequent) else sizes
-    together = F.lit(np.concatenate([[0], *frequent["ids"]]).astype(np.int32))
-    known = hash_table(docs.sparkSession.createDataFrame(
-        list(zip(frequent["word"].tolist(), np.where(sizes < MOST_IDS, places * MOST_IDS + sizes, 0).tolist())),
-        "word string, place int").where(F.col("place") % MOST_IDS > 0), "word", "place")
-    encoded = F.transform(words, lambda word: let(find(known, word), lambda place: F.when(
-        place.isNotNull(), let(F.floor(place / MOST_IDS).cast("int"), lambda at: F.transform(
-            F.sequence(at + 1, at + place % MOST_IDS), lambda i: F.get(together, i))))
-        .otherwise(fold_merges(word, table))))
-    return docs.select(F.col(id_col), F.flatten(encoded).alias("ids"))
-
-
-def joined(ids: Column, pieces: Column) -> Column:
-    """The concatenated bytes that ``pieces``, an array of hexadecimal text, has for ``ids``."""
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""))
-
-
-def by_rank(ranks: DataFrame, value: Column) -> Column:
-    """Hexadecimal text at the place of each rank, as one literal array."""
-    found = dict(ranks.select("rank", value).collect())
-    return F.split(F.lit(" ".join(found.get(i, "") for i in range(max(found) + 1))), " ")
-
-
-def decode(ids: Column, ranks: DataFrame) -> Column:
-    """The bytes that token ids stand for."""
-    return joined(ids, by_rank(ranks, F.hex("token")))
-
-
-def little_endian(ids: Column, ranks: DataFrame) -> Column:
-    """Token ids as consecutive little-endian 32-bit integers."""
-    return joined(ids, by_rank(ranks, F.concat(*[
-        F.lpad(F.hex(F.shiftright(F.col("rank"), 8 * k).bitwiseAND(F.lit(255))), 2, "0") for k in range(4)])))
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from struct import pack, unpack
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from tachyard.llm.packing import SPLIT
+
+KEPT_WORDS = 500_000
+
+
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    ends = list(range(1, len(word) + 1))  # where the part that starts at a byte ends
+    before = list(range(-1, len(word) - 1))
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        # A pair is stale once one of its parts has grown or been joined.
+        if middle <= start or middle >= len(word) or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, -1
+        if end < len(word):
+            before[end] = start
+            if (joined := ranks.get(word[start:ends[end]])) is not None:
+                heappush(pairs, (joined, start, ends[end]))
+        left = before[start]
+        if left >= 0 and (joined := ranks.get(word[left:end])) is not None:
+            heappush(pairs, (joined, left, end))
+    return [ranks[word[i:end]] for i, end in enumerate(ends) if end > 0]
+
+
+def word_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+    """A function from texts to packed ids that encodes each distinct word once."""
+    import regex
+    words, known = regex.compile(SPLIT), {}
+
+    def encode_text(text: str) -> bytes:
+        found = words.findall(text)
+        for word in found:
+            if word not in known:
+                ids = fold_merges(word.encode("utf-8"), ranks)
+                known[word] = pack(f"<{len(ids)}I", *ids)
+        packed = b"".join([known[word] for word in found])
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        return packed
+    return encode_text
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id`` and the packed token ``ids`` of every text."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode_text = word_encoder(shared.value)
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encode_text(t or "") for t in batch["text"]]})
+    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that its ids stand for."""
+    shared = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+
+    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        token = shared.value.__getitem__
+        for batch in batches:
+            yield batch.assign(decoded=[b"".join(map(token, unpack(f"<{len(ids) // 4}I", ids)))
+                                        for ids in batch["ids"]])
+    return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, ids binary, decoded binary")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tachyard.llm import byte_pairs, warc
 from tachyard.llm.line_rules import judge_lines, words_of
 from tachyard.llm.line_runs import drop_repeated_runs
-from tachyard.llm.packing import pack
+from tachyard.llm.packing import pack, read_ranks
 from tachyard.llm.quality_attention import score_quality
 from tachyard.llm.repeated_passages import drop_repeated_passages
 from tachyard.llm.shingle_join import near_duplicates
@@ -47,12 +47,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded bytes."""
-    ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    return byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.little_endian(ids, ranks), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"))
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
