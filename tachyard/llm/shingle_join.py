@@ -102,10 +102,13 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     groups = stored(groups, "shingle-groups")
     size_class = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).cast("int")
-    posts = groups.select(F.explode("prefix").alias("shingle"), size_class.alias("class"), "group")
-    centres = stored(posts.groupBy("shingle", "class").agg(
-        F.min("group").alias("centre"), F.count("*").alias("size")), "shingle-centres")
-    ties = posts.join(centres.where("size > 1"), ["shingle", "class"]).select(
+    posts = groups.select(F.explode("prefix").alias("shingle"), "group")
+    # Most shingles stand in one prefix only; nothing after this step sees them.
+    shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
+    posts = stored(posts.join(shared, "shingle"), "shared-shingles").join(
+        groups.select("group", size_class.alias("class")), "group")
+    centres = stored(posts.groupBy("shingle", "class").agg(F.min("group").alias("centre")), "shingle-centres")
+    ties = posts.join(centres, ["shingle", "class"]).select(
         F.col("group").alias("a"), F.col("centre").alias("b"))
     # Sets of neighbouring classes can be similar too.
     above = centres.select("shingle", (F.col("class") - 1).alias("class"), F.col("centre").alias("b"))
