@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachyard.llm.byte_words import blocks, mix, word_hashes
@@ -96,17 +96,21 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sign, "n long, key binary, prefix array<long>, doc_id long")
 
 
+def size_class(percent: int) -> Column:
+    """Similar sets are of one class of size ``n`` or of neighbouring ones."""
+    return F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).cast("int")
+
+
 def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id`` and ``cluster`` of distinct sets whose groups may hold similar ones."""
+    """``doc_id``, ``cluster`` and ``n`` of distinct sets whose groups may hold similar ones."""
     groups = sets.groupBy("n", F.xxhash64("prefix").alias("at")).agg(
         F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     groups = stored(groups, "shingle-groups")
-    size_class = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).cast("int")
     posts = groups.select(F.explode("prefix").alias("shingle"), "group")
     # Most shingles stand in one prefix only; nothing after this step sees them.
     shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
     posts = stored(posts.join(shared, "shingle"), "shared-shingles").join(
-        groups.select("group", size_class.alias("class")), "group")
+        groups.select("group", size_class(percent).alias("class")), "group")
     centres = stored(posts.groupBy("shingle", "class").agg(F.min("group").alias("centre")), "shingle-centres")
     ties = posts.join(centres, ["shingle", "class"]).select(
         F.col("group").alias("a"), F.col("centre").alias("b"))
@@ -119,7 +123,7 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     clusters = tied.select("group", "cluster").unionByName(alone)
     keyed = groups.select("n", "at", "group").join(clusters, "group")
     return sets.select("doc_id", "n", F.xxhash64("prefix").alias("at")).join(keyed, ["n", "at"]).select(
-        "doc_id", "cluster")
+        "doc_id", "cluster", "n")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -153,18 +157,22 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, i
 
 def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` between members of a cluster, enough to connect all that are linked."""
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
+    # Each level holds two neighbouring size classes, so sets too far apart never meet.
+    clusters = clusters.select("doc_id", "cluster", F.explode(
+        F.array(size_class(percent), size_class(percent) + 1)).alias("level"))
+    sizes = clusters.groupBy("cluster", "level").agg(F.count("*").alias("size")).where("size > 1")
     half = BLOCK // 2
     parts = F.ceil(F.col("size") / half).cast("int")
-    members = clusters.join(sizes, "cluster").withColumn("parts", parts).withColumn(
+    members = clusters.join(sizes, ["cluster", "level"]).withColumn("parts", parts).withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     # Every pair of parts meets in one block; a cluster of one part is a block.
-    members = members.select("doc_id", "cluster", F.explode(F.when(F.col("parts") == 1, F.array(
+    members = members.select("doc_id", "cluster", "level", F.explode(F.when(F.col("parts") == 1, F.array(
         F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(F.transform(
             F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")),
             lambda other: F.struct(F.least("part", other).alias("i"), F.greatest("part", other).alias("j")))))
         .alias("block"))
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select("cluster", "block.i", "block.j", "doc_id", "text")
+    texts = docs.select("doc_id", "text").join(members, "doc_id").select(
+        "cluster", "level", "block.i", "block.j", "doc_id", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, ids, sets = None, [], []
@@ -173,7 +181,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT)
             found = list(similar_pairs(sets, percent)) if len(ids) > 1 else []
             return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
         for batch in batches:
-            keys = list(zip(batch["cluster"], batch["i"], batch["j"]))
+            keys = list(zip(batch["cluster"], batch["level"], batch["i"], batch["j"]))
             for first, part in blocks(batch["text"].tolist()):
                 for at, shingles in enumerate(shingle_sets(part), first):
                     if keys[at] != current:
@@ -183,7 +191,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT)
                     sets.append(shingles)
         yield links()
 
-    keys = ["cluster", "i", "j"]
+    keys = ["cluster", "level", "i", "j"]
     return texts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
 
 
