@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from struct import pack, unpack
 
 import pandas as pd
@@ -25,12 +26,30 @@ from pyspark.sql import DataFrame
 from tachyard.llm.packing import SPLIT
 
 KEPT_WORDS = 500_000
+LONG_WORD = 64
+NO_RANK = 1 << 32  # above every rank
 
 
 def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one word."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _fold_long(word, ranks)
+    cuts, rank = list(range(len(word) + 1)), ranks.get
+    pairs = [rank(word[i:i + 2], NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) < NO_RANK:
+        i = pairs.index(least)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(word[cuts[i]:cuts[i + 2]], NO_RANK)
+        if i:
+            pairs[i - 1] = rank(word[cuts[i - 1]:cuts[i + 1]], NO_RANK)
+    return [ranks[word[a:b]] for a, b in pairwise(cuts)]
+
+
+def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same fold with a heap, for words whose pairs are too many to search each time."""
     ends = list(range(1, len(word) + 1))  # where the part that starts at a byte ends
     before = list(range(-1, len(word) - 1))
     pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
@@ -59,11 +78,10 @@ def word_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 
     def encode_text(text: str) -> bytes:
         found = words.findall(text)
-        for word in found:
-            if word not in known:
-                ids = fold_merges(word.encode("utf-8"), ranks)
-                known[word] = pack(f"<{len(ids)}I", *ids)
-        packed = b"".join([known[word] for word in found])
+        for word in set(found).difference(known):
+            ids = fold_merges(word.encode("utf-8"), ranks)
+            known[word] = pack(f"<{len(ids)}I", *ids)
+        packed = b"".join(map(known.__getitem__, found))
         if len(known) > KEPT_WORDS:
             known.clear()
         return packed
