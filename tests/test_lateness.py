@@ -44,11 +44,26 @@ def test_alerts_of_closed_windows_only(spark):
     assert alerts == {(("car1", -4000), 120.0), (("car1", -2000), 120.0), (("car1", 0), 120.0)}
 
 
-def test_bucket_width_does_not_change_the_result(spark):
-    readings = _readings(spark, ARRIVALS * 3, bucket_ms=300)
-    narrow = LT.late_window_report(readings, bucket_seconds=1)
-    wide = LT.late_window_report(readings, bucket_seconds=3600)
-    assert sorted(narrow.collect()) == sorted(wide.collect())
+def test_one_broker_time_spreads_over_tasks(spark):
+    """A burst stamped with one broker time is split, and the result stays the same."""
+    triples = [("car1", 100 + i % 7, (i * 7919) % 60_000) for i in range(600)]
+    burst = R.valid_readings(lines_df(spark, reading_lines(triples), broker=[BASE] * len(triples)),
+                             keep_broker_time=True)
+    # Adaptive execution would merge ranges this small into one.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        seen = LT.seen_before(burst)
+    finally:
+        spark.conf.set(merging, before)
+    rows = sorted(seen.collect(), key=lambda r: (r.topic_partition, r.msg_offset))
+    largest = None
+    for row in rows:
+        assert row.seen_ms == largest
+        largest = max(row.event_ms, largest or row.event_ms)
+    files = {os.path.basename(name).split("-")[1] for name in seen.inputFiles()}
+    assert len(files) > 1
 
 
 def test_in_order_arrival_drops_nothing(spark):
