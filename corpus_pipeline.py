@@ -17,6 +17,10 @@ from tachyard.llm.repeated_passages import drop_repeated_passages
 from tachyard.llm.shingle_join import near_duplicates
 from tachyard.llm.tables import read_table, stored
 
+# Near duplicates share this percentage of their runs of so many words.
+SIMILAR_PERCENT = 80
+SIMILAR_WORDS = 5
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -36,7 +40,7 @@ def drop_line_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the least id, of each class of near duplicates."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    firsts = near_duplicates(docs, SIMILAR_PERCENT, SIMILAR_WORDS).where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi")
 
 

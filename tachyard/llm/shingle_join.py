@@ -1,11 +1,11 @@
 """Near-duplicate documents by a grouped prefix join on word n-grams.
 
-A document is the set of its distinct ``SHINGLE``-word runs, lower-cased in ASCII; one
+A document is the set of its distinct runs of ``length`` words, lower-cased in ASCII; one
 with fewer words is its whole word sequence.  Two documents link when the Jaccard
-similarity of their sets reaches ``PERCENT``.
+similarity of their sets reaches ``percent``.
 
 Sets are ordered by rarity.  Two sets that are similar enough share a shingle within
-their prefixes, the rarest tenth or so.  The join works on groups:
+their prefixes, the rarest ``100 - percent`` per cent or so.  The join works on groups:
 
 1. documents with equal sets become one, and of these all with the same size and prefix
    form a group;
@@ -61,13 +61,13 @@ def shingle_sets(texts: list[bytes], length: int = SHINGLE) -> list[np.ndarray]:
     return [np.unique(kept[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _counts(docs: DataFrame) -> np.ndarray:
+def _counts(docs: DataFrame, length: int) -> np.ndarray:
     """How many documents hold shingles of each hash class, summed in a tree."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, texts in blocks(batch["text"].tolist()):
-                found = np.concatenate(shingle_sets(texts))
+                found = np.concatenate(shingle_sets(texts, length))
                 total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pd.DataFrame({"counts": [total.astype(np.int32).tobytes()]})
     parts = docs.select("text").mapInPandas(count, "counts binary").rdd.map(
@@ -75,15 +75,15 @@ def _counts(docs: DataFrame) -> np.ndarray:
     return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int32)
 
 
-def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """Per document: set size ``n``, a 128-bit ``key`` of the set, and its ``prefix``."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_counts(docs))
+    rarity = docs.sparkSession.sparkContext.broadcast(_counts(docs, length))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in blocks(batch["text"].tolist()):
                 rows = []
-                for shingles in shingle_sets(texts):
+                for shingles in shingle_sets(texts, length):
                     n = len(shingles)
                     order = np.lexsort((shingles, rarity.value[(shingles % np.uint64(COUNTERS)).astype(int)]))
                     prefix = shingles[order[:n - (n * percent + 99) // 100 + 1 if n else 0]]
@@ -155,7 +155,8 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, i
                 wave = wave[1:] + near.tolist()
 
 
-def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> DataFrame:
+def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT,
+                   length: int = SHINGLE) -> DataFrame:
     """Links ``a``, ``b`` between members of a cluster, enough to connect all that are linked."""
     # Each level holds two neighbouring size classes, so sets too far apart never meet.
     clusters = clusters.select("doc_id", "cluster", F.explode(
@@ -183,7 +184,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT)
         for batch in batches:
             keys = list(zip(batch["cluster"], batch["level"], batch["i"], batch["j"]))
             for first, part in blocks(batch["text"].tolist()):
-                for at, shingles in enumerate(shingle_sets(part), first):
+                for at, shingles in enumerate(shingle_sets(part, length), first):
                     if keys[at] != current:
                         yield links()
                         current, ids, sets = keys[at], [], []
@@ -195,15 +196,15 @@ def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT)
     return texts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document."""
-    signed = stored(signatures(docs, percent), "shingle-sets")
+    signed = stored(signatures(docs, percent, length), "shingle-sets")
     filled = signed.where("n > 0")
     sets = stored(filled.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
         "distinct-sets")
     clusters = stored(candidate_groups(sets, percent), "shingle-clusters")
-    linked = components(verified_links(docs, clusters, percent)).withColumnsRenamed(
+    linked = components(verified_links(docs, clusters, percent, length)).withColumnsRenamed(
         {"node": "doc_id", "component": "linked"})
     classes = sets.select("key", "doc_id").join(linked, "doc_id", "left").select(
         "key", F.coalesce("linked", "doc_id").alias("component"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tachyard.llm import repeated_passages as P
 from tachyard.llm.components import components
 from tachyard.llm.line_runs import drop_repeated_runs
@@ -27,19 +29,20 @@ def _texts():
     return texts + [None, "", " \n ", "one", "One", "two words", "x " * 90, " ".join(passage * 3)]
 
 
-def test_near_duplicates(docs_of):
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+def test_near_duplicates(docs_of, length, percent):
     texts = _texts()
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
-        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))} if words else set())
     parent = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     parent[i] = parent[j] = min(parent[i], parent[j])
-    rows = near_duplicates(docs_of(texts)).orderBy("doc_id").collect()
+    rows = near_duplicates(docs_of(texts), percent, length).orderBy("doc_id").collect()
     assert [r.n_shingles for r in rows] == [len(s) for s in sets]
     assert [r.component_id for r in rows] == parent
 
