@@ -74,6 +74,16 @@ def test_repeated_line_runs(docs_of):
     assert [r.text for r in rows] == ["a\nb\nc\nd", "x\ny", "a\nb\nz", None, "", "", "q"]
 
 
+def test_short_runs_count_if_long_in_words_or_whole(docs_of):
+    long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 25), ("c", 25)))
+    texts = [f"{long}\nx", f"y\n{long}\nz", f"{half}\n{other}\nx", f"y\n{half}\n{other}", f"{half}\ny\nz",
+             "one line", "one line", "two\nlines", "two\nlines", "one line\nand more"]
+    rows = drop_repeated_runs(docs_of(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [
+        texts[0], "y\nz", texts[2], "y", texts[4], "one line", "", "two\nlines", "", texts[9]]
+    assert [r.n_removed_lines for r in rows] == [0, 1, 0, 2, 0, 0, 1, 0, 2, 0]
+
+
 def test_empty_tables(docs_of):
     none = docs_of([])
     assert near_duplicates(none).count() == 0
