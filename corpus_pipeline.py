@@ -2,7 +2,8 @@
 
 Every stage takes all documents that the stage before it kept, written as Parquet and
 read again, so a stage restarts from files.  All stages but the last return the columns
-of the documents table.
+of the documents table.  Rows may lack an id or be repeated: stages that relate rows to
+each other number them first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tachyard.llm.line_runs import drop_repeated_runs
 from tachyard.llm.packing import pack
-from tachyard.llm.quality_attention import score_quality
+from tachyard.llm.quality_attention import keep_good
 from tachyard.llm.repeated_passages import drop_repeated_passages
 from tachyard.llm.shingle_join import near_duplicates
 from tachyard.llm.tables import read_table, stored
@@ -24,8 +25,22 @@ SIMILAR_WORDS = 5
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return keep_good(docs, read_table(spark, sf_dir, "labels"))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a number of its own for each row, rising with ``doc_id``.
+
+    Rows without an id come last.  The rows are written once, so that all uses agree.
+    """
+    # The text's hash and the row's place spread rows of one id over the sort's ranges.
+    placed = docs.withColumns({"hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    placed = placed.orderBy(F.asc_nulls_last("doc_id"), "hash", "row").drop("hash")
+    return stored(placed.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "text")
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -40,15 +55,18 @@ def drop_line_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the least id, of each class of near duplicates."""
-    firsts = near_duplicates(docs, SIMILAR_PERCENT, SIMILAR_WORDS).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    rows = _numbered(docs)
+    classes = near_duplicates(_texts(rows), SIMILAR_PERCENT, SIMILAR_WORDS)
+    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(firsts, "row", "left_semi").select(*docs.columns)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated passages; those that were nothing else go."""
-    kept = drop_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    rest = docs.drop("text")
-    return _with_text(rest.join(kept.select("doc_id", F.col("kept").alias("text")), "doc_id"), docs.columns)
+    rows = _numbered(docs)
+    kept = drop_repeated_passages(_texts(rows)).where("n_removed = 0 or n_removed < n_words")
+    kept = kept.select(F.col("doc_id").alias("row"), F.col("kept").alias("text"))
+    return _with_text(rows.drop("text").join(kept, "row"), docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

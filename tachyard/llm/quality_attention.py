@@ -129,6 +129,24 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> dict |
     return fit(x, y)
 
 
+def document_scores(net: dict | float, texts: list[bytes]) -> np.ndarray:
+    """The score of each text."""
+    if isinstance(net, float):
+        return np.full(len(texts), net)
+    owner, x = encode(texts)
+    return forward(net, x, np.flatnonzero(np.diff(owner, prepend=-1)))["p"]
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be good, whatever their ids."""
+    net = learn(docs, labels)
+
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([p for _, part in blocks(texts.tolist()) for p in document_scores(net, part)], dtype=float)
+
+    return docs.where(F.pandas_udf(score, "double")("text") >= THRESHOLD)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document."""
     net = learn(docs, labels)
@@ -136,12 +154,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in blocks(batch["text"].tolist()):
-                if isinstance(net, float):
-                    p = np.full(len(texts), net)
-                else:
-                    owner, x = encode(texts)
-                    p = forward(net, x, np.flatnonzero(np.diff(owner, prepend=-1)))["p"]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(texts)], "score": p})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(texts)],
+                                    "score": document_scores(net, texts)})
 
     scored = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
     return scored.select("doc_id", (remainder("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "score",
