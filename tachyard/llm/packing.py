@@ -36,6 +36,7 @@ from tachyard.llm.tables import stored
 CAPACITY = 1024
 CUTS = (1024, 512, 64)
 END_TOKEN = 0
+SPECIAL = {"<|endoftext|>": 50256}  # texts that are one token, which the rank file lacks
 GAP = 0.004          # column generation stops within this share of the optimum
 MAX_PATTERNS = 4000
 # How the vocabulary's texts are split before merging.
@@ -55,11 +56,11 @@ def pieces(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=broadcast.value,
-                                     special_tokens={})
+                                     special_tokens=SPECIAL)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoding.encode_ordinary(text or "") + [END_TOKEN], "<u4")
+                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_TOKEN], "<u4")
                 at = {*range(0, len(ids), CAPACITY), len(ids), *(len(ids) // n * n for n in CUTS)}
                 for start, end in pairwise(sorted(at)):
                     part = ids[start:end]

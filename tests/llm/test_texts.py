@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ def test_packing_places_every_token_once(docs_of):
     assert rows["doc_id"].nunique() == len(texts)
 
 
+def test_special_text_is_one_token(docs_of):
+    # A text made up to hold the marker between two documents.
+    row = packing.pieces(docs_of(["a <|endoftext|> b"]), packing.read_ranks(RANKS)).first()
+    ids = np.array([64, 220, 50256, 275, packing.END_TOKEN], "<u4")
+    assert (row.doc_tokens, row.ids_crc32) == (5, zlib.crc32(ids.tobytes()))
+
+
 def test_archive_ignores_records_inside_payloads(spark, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 4096)
     # A payload made up to look like the end of one record and another record.
