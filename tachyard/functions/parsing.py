@@ -31,14 +31,16 @@ EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 VALID_LINE = (r"^[^,]*,[+-]?[0-9]+,[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
               r"(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*,[+-]?[0-9]+(?:,|\z)")
 
-# Milliseconds a timestamp can hold, with room for the bounds of the windows around it.
-MAX_TIMESTAMP_MS = 9_223_372_000_000_000
+# The first and last millisecond for which 64-bit microseconds hold the bounds of every
+# detection window that Spark tries for it (5 s long, on a 2 s grid).
+FIRST_EVENT_MS = -9_223_372_036_850_000
+LAST_EVENT_MS = 9_223_372_036_849_999
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_speed", "bad_acceleration", "bad_time")
 
 
 def event_timestamp(event_ms: Column) -> Column:
     """The event time; null for the few 64-bit values beyond a timestamp's range."""
-    return F.when(event_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(event_ms))
+    return F.when(event_ms.between(FIRST_EVENT_MS, LAST_EVENT_MS), F.timestamp_millis(event_ms))
 
 
 def field(line: Column, index: int) -> Column:

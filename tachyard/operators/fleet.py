@@ -80,3 +80,23 @@ def reporting_vehicles(feed: DataFrame, roster: DataFrame,
     gated = first.join(roster.select("car_id"), "car_id", "left_semi")
     return (gated.select("car_id", "first_seen", vehicle_label(F.col("car_id")).alias("label"))
             .orderBy("first_seen", "car_id"))
+
+
+def daily_depot_report(reports: DataFrame, roster: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
+    """Per UTC day and depot: roster vehicles, those that reported, those that were speeding
+    with their share of the depot's whole roster, and the day's top speed.
+
+    Reports are reduced to one row per vehicle and day before they meet the roster, so
+    distinct vehicles are plain counts afterwards.  A missing depot is a group of its own.
+    """
+    days = reports.groupBy("car_id", F.to_date("window_start").alias("day")).agg(
+        F.max("avg_speed").alias("top_speed"))
+    totals = roster.groupBy(F.col("depot").alias("of_depot")).agg(F.count("*").alias("total_cars"))
+    seen = days.join(roster.select("car_id", "depot"), "car_id").groupBy("day", "depot").agg(
+        F.count("*").alias("reporting_cars"),
+        F.count_if(F.col("top_speed") > F.lit(float(limit))).alias("overspeed_cars"),
+        F.max("top_speed").alias("top_speed"))
+    share = F.col("overspeed_cars") / F.col("total_cars") * 100
+    return seen.join(totals, F.col("depot").eqNullSafe(F.col("of_depot"))).select(
+        "day", "depot", "total_cars", "reporting_cars", "overspeed_cars",
+        share.alias("overspeed_pct"), "top_speed")

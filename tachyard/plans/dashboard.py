@@ -123,6 +123,11 @@ def fleet_stats_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.fleet_stats(with_depot, group_by=["depot"])
 
 
+def daily_depot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily management report: per depot, vehicles that drove and that were speeding."""
+    return FL.daily_depot_report(_reports(spark, data_dir), _roster(spark, data_dir))
+
+
 def vehicle_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporting vehicle: valid readings, first and last event time,
     window reports, speeding windows and the highest rounded window mean.

@@ -24,3 +24,8 @@ def late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts the detection stream publishes for the topic in broker order."""
     return LT.arrival_order_alerts(_arrivals(spark, data_dir))
+
+
+def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts the detection stream missed, should not have sent, or sent with another speed."""
+    return LT.alert_corrections(_arrivals(spark, data_dir))

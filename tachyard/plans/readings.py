@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tachyard.operators import alerts as A
+from tachyard.operators import chains
 from tachyard.operators import labels as LB
 from tachyard.operators import readings as R
 from tachyard.operators import windows as W
@@ -81,3 +82,13 @@ def speed_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected alerts as the JSON messages published on the alerts topic."""
     return A.export_alerts(overspeed_alerts(spark, data_dir))
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip log: each vehicle's readings split at pauses of more than 5 minutes."""
+    return chains.vehicle_trips(_readings(spark, data_dir))
+
+
+def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident log: each vehicle's overlapping speeding alerts as one episode."""
+    return chains.speeding_episodes(overspeed_alerts(spark, data_dir))

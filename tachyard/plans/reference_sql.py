@@ -31,7 +31,7 @@ checked AS (
 ),
 readings AS (
   SELECT topic_partition, msg_offset, broker_time, car_id, speed, acceleration, ms,
-         CASE WHEN ms BETWEEN -9223372000000000 AND 9223372000000000
+         CASE WHEN ms BETWEEN -9223372036850000 AND 9223372036849999
               THEN make_timestamp(ms * 1000) END AS event_time
   FROM checked WHERE reason IS NULL
 )"""
@@ -353,3 +353,65 @@ report_feed AS (SELECT * FROM reports
                 WHERE epoch_ms(window_end) + 2000 <= (SELECT max(ms) FROM readings)),
 {_REPORT_SNAPSHOT}
 {_stats('report_snapshot')}"""
+
+VEHICLE_TRIPS_SQL = f"""WITH {_CLASSIFIED},
+gaps AS (
+  SELECT car_id, ms, speed,
+         CASE WHEN ms - lag(ms) OVER by_time > 300000 THEN 1 ELSE 0 END AS starts
+  FROM readings WHERE event_time IS NOT NULL
+  WINDOW by_time AS (PARTITION BY car_id ORDER BY ms, topic_partition, msg_offset)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY car_id ORDER BY ms) AS trip FROM gaps
+)
+SELECT car_id, make_timestamp(min(ms) * 1000) AS trip_start, make_timestamp(max(ms) * 1000) AS trip_end,
+       count(*) AS readings,
+       floor(avg(speed) * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_speed, max(speed) AS top_speed
+FROM numbered GROUP BY car_id, trip"""
+
+SPEEDING_EPISODES_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING},
+gaps AS (
+  SELECT *, CASE WHEN window_start >= lag(window_end) OVER by_time THEN 1 ELSE 0 END AS starts
+  FROM reports WHERE avg_speed > 100.0
+  WINDOW by_time AS (PARTITION BY car_id ORDER BY window_start)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY car_id ORDER BY window_start) AS episode FROM gaps
+)
+SELECT car_id, min(window_start) AS episode_start, max(window_end) AS episode_end,
+       count(*) AS alerts, max(avg_speed) AS top_speed
+FROM numbered GROUP BY car_id, episode"""
+
+DAILY_DEPOT_REPORT_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING},
+totals AS (SELECT depot, count(*) AS total_cars FROM fleet_roster GROUP BY depot),
+seen AS (
+  SELECT CAST(window_start AS DATE) AS day, depot, count(DISTINCT car_id) AS reporting_cars,
+         count(DISTINCT CASE WHEN avg_speed > 100.0 THEN car_id END) AS overspeed_cars,
+         max(avg_speed) AS top_speed
+  FROM reports JOIN fleet_roster USING (car_id) GROUP BY 1, 2
+)
+SELECT day, seen.depot, total_cars, reporting_cars, overspeed_cars,
+       CAST(overspeed_cars AS DOUBLE) / total_cars * 100 AS overspeed_pct, top_speed
+FROM seen JOIN totals ON seen.depot IS NOT DISTINCT FROM totals.depot"""
+
+ALERT_CORRECTIONS_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING}, {_LATE_PAIRS},
+published AS (
+  SELECT car_id, make_timestamp(start_ms * 1000) AS window_start,
+         floor(mean_speed * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_speed
+  FROM late_windows
+),
+speeds AS (
+  SELECT car_id, window_start, window_end,
+         CASE WHEN published.avg_speed > 100.0 THEN published.avg_speed END AS published_speed,
+         CASE WHEN reports.avg_speed > 100.0 THEN reports.avg_speed END AS full_speed
+  FROM reports JOIN published USING (car_id, window_start)
+  WHERE epoch_ms(window_end) + 2000 <= (SELECT max(ms) FROM readings)
+)
+SELECT *, CASE WHEN published_speed IS NULL THEN 'missed' WHEN full_speed IS NULL THEN 'withdrawn'
+               ELSE 'changed' END AS change
+FROM speeds WHERE published_speed IS DISTINCT FROM full_speed"""
+
+TELEMETRY_ARCHIVE_SQL = f"""WITH {_CLASSIFIED}
+SELECT DISTINCT topic_partition, msg_offset, timezone('UTC', broker_time) AS broker_time, car_id, speed,
+       acceleration, event_time, CAST(event_time AS DATE) AS event_date
+FROM readings"""

@@ -16,6 +16,20 @@ from pyspark.sql.types import StructType
 from tachyard import schemas
 
 
+# Records that append_records puts into one file of a folder topic at most.
+RECORDS_PER_FILE = 50_000
+
+
+def append_records(records: DataFrame, path: str) -> None:
+    """Append ``records`` to a folder topic, as many files written in parallel."""
+    records.write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE).parquet(path)
+
+
+def files_for(max_records: int) -> int:
+    """How many files of a folder topic hold at most ``max_records`` records, one at least."""
+    return max(1, max_records // RECORDS_PER_FILE)
+
+
 def folder_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder (or one file) with a fixed schema.

@@ -60,9 +60,16 @@ def test_latest_speed_combines_map_side_before_the_roster_join(spark, data_dir):
     assert plan.index("partial_max_by") > join  # below the join in the printed tree
 
 
-def test_lateness_sorts_only_within_arrival_buckets(spark, data_dir):
+def test_lateness_sorts_only_within_ranges_of_arrival(spark, data_dir):
     plan = plan_of(lateness.late_data(spark, data_dir))
-    assert "Exchange hashpartitioning(arrival_bucket" in plan
-    # the only single-partition step is over the per-bucket table
+    assert "Exchange hashpartitioning(arrival_range" in plan
+    # the only single-partition step is over the table with one row per range
     single = plan.index("Exchange SinglePartition")
-    assert "max(event_ms" in plan[single:] or "partial_max(event_ms" in plan[single:]
+    assert "max(event_ms" in plan[single:] and plan.count("Exchange SinglePartition") == 1
+
+
+def test_trips_are_summed_up_before_they_are_ordered(spark, data_dir):
+    plan = plan_of(readings.vehicle_trips(spark, data_dir))
+    # the first aggregate of the readings is below every window function
+    assert plan.index("partial_min(ms") > plan.rindex("Window [")
+    assert "Exchange hashpartitioning(car_id" in plan and "SinglePartition" not in plan

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck_rows
-from tachyard.plans import alerts, dashboard, readings
+from tachyard.plans import alerts, dashboard, lateness, readings
 from tachyard.plans import reference_sql as sql
 
 JOBS = {
@@ -44,6 +44,10 @@ JOBS = {
     "readings_alert_history": (dashboard.readings_alert_history, sql.READINGS_ALERT_HISTORY_SQL),
     "fleet_stats_by_depot": (dashboard.fleet_stats_by_depot, sql.FLEET_STATS_BY_DEPOT_SQL),
     "vehicle_speed_summary": (dashboard.vehicle_speed_summary, sql.VEHICLE_SPEED_SUMMARY_SQL),
+    "vehicle_trips": (readings.vehicle_trips, sql.VEHICLE_TRIPS_SQL),
+    "speeding_episodes": (readings.speeding_episodes, sql.SPEEDING_EPISODES_SQL),
+    "daily_depot_report": (dashboard.daily_depot_report, sql.DAILY_DEPOT_REPORT_SQL),
+    "alert_corrections": (lateness.alert_corrections, sql.ALERT_CORRECTIONS_SQL),
 }
 
 
