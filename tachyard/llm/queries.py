@@ -11,6 +11,7 @@ from tachyard.llm import byte_pairs, warc
 from tachyard.llm.line_rules import judge_lines, words_of
 from tachyard.llm.line_runs import drop_repeated_runs
 from tachyard.llm.packing import pack, read_ranks
+from tachyard.llm.pivot_index import near_vectors
 from tachyard.llm.quality_attention import score_quality
 from tachyard.llm.repeated_passages import drop_repeated_passages
 from tachyard.llm.shingle_join import near_duplicates
@@ -79,3 +80,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores and offending spans of all documents, learnt from the labelled ones."""
     return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and their class."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
