@@ -29,18 +29,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, a number of its own for each row, rising with ``doc_id``.
+    """The rows of ``docs`` as ``doc``, with a number of its own for each, rising with ``doc_id``.
 
     Rows without an id come last.  The rows are written once, so that all uses agree.
     """
     # The text's hash and the row's place spread rows of one id over the sort's ranges.
-    placed = docs.withColumns({"hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
-    placed = placed.orderBy(F.asc_nulls_last("doc_id"), "hash", "row").drop("hash")
+    placed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"),
+                         F.monotonically_increasing_id().alias("place"))
+    placed = placed.orderBy(F.asc_nulls_last("doc.doc_id"), "hash", "place").select("doc")
     return stored(placed.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -58,15 +59,16 @@ def keep_one_of_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = _numbered(docs)
     classes = near_duplicates(_texts(rows), SIMILAR_PERCENT, SIMILAR_WORDS)
     firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(firsts, "row", "left_semi").select(*docs.columns)
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated passages; those that were nothing else go."""
     rows = _numbered(docs)
     kept = drop_repeated_passages(_texts(rows)).where("n_removed = 0 or n_removed < n_words")
-    kept = kept.select(F.col("doc_id").alias("row"), F.col("kept").alias("text"))
-    return _with_text(rows.drop("text").join(kept, "row"), docs.columns)
+    changed = rows.join(kept.select(F.col("doc_id").alias("row"), "kept"), "row")
+    return _with_text(changed.select(F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*"),
+                      docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
