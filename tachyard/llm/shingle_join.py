@@ -7,20 +7,23 @@ similarity of their sets reaches ``percent``.
 Sets are ordered by rarity.  Two sets that are similar enough share a shingle within
 their prefixes, the rarest ``100 - percent`` per cent or so.  The join works on groups:
 
-1. documents with equal sets become one, and of these all with the same size and prefix
-   form a group;
-2. groups that share a prefix shingle and are close enough in size are candidates.  They
-   are tied to one centre per shingle and size class, so a frequent shingle costs one row
-   per group and never one per pair;
-3. groups tied together are expanded to their members, whose sets are compared exactly in
-   blocks of at most ``BLOCK`` documents.  A block reports a spanning forest of its
-   links, not all of them.
+1. documents with equal sets become one, and of these all with the same size, prefix and
+   profile form a group.  The profile counts a set's shingles in ``BUCKETS`` classes;
+2. groups that share a prefix shingle are on one list, and equal lists are kept once.  Pairs
+   of a list are filtered by their profiles: where these differ too much, the sets do.  The
+   pairs that pass are not listed but reported as links enough to connect them, and connect
+   groups into clusters;
+3. clusters are expanded to their members, whose sets are compared exactly.
+
+Lists and clusters are compared in blocks of bounded size.  Each text is sent once, or once
+for every part of a large cluster.
 
 Rarity comes from a table of counts by shingle hash, of fixed size, over all documents.
 It only orders the sets, so collisions there cannot change a result.
 
 Defined cases: documents without words have no shingles and no links; equal rows are
-linked; the component of a document is the least id reachable.
+linked; the component of a document is the least id reachable.  Texts of any length are
+compared whole, and memory follows the longest.  Rows without an id are not for this join.
 """
 
 from __future__ import annotations
@@ -29,17 +32,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tachyard.llm.blocks import forest, in_blocks, may_meet, ragged, whole_groups
 from tachyard.llm.byte_words import blocks, mix, word_hashes
 from tachyard.llm.components import components
 from tachyard.llm.tables import stored
 
 SHINGLE = 3
 PERCENT = 90
-BLOCK = 1500
 COUNTERS = 1 << 18
+BUCKETS = 64
+# Groups on one list, and shingles of the sets, that are compared in one block at most.
+BLOCK_GROUPS = 2000
+BLOCK_SHINGLES = 4_000_000
+# Up to this many groups, all pairs of a list are looked at together.
+SHORT_LIST = 16
 
 
 def shingle_sets(texts: list[bytes], length: int = SHINGLE) -> list[np.ndarray]:
@@ -76,7 +85,7 @@ def _counts(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
-    """Per document: set size ``n``, a 128-bit ``key`` of the set, and its ``prefix``."""
+    """Per document: set size ``n``, a 128-bit ``key``, the ``prefix`` and the ``profile`` of the set."""
     rarity = docs.sparkSession.sparkContext.broadcast(_counts(docs, length))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,46 +97,87 @@ def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -
                     order = np.lexsort((shingles, rarity.value[(shingles % np.uint64(COUNTERS)).astype(int)]))
                     prefix = shingles[order[:n - (n * percent + 99) // 100 + 1 if n else 0]]
                     key = shingles.sum(), mix(shingles ^ np.uint64(99)).sum()
-                    rows.append((n, np.array(key, np.uint64).tobytes(), prefix.view(np.int64)))
-                part = pd.DataFrame(rows, columns=["n", "key", "prefix"])
+                    # Counts are kept modulo 256: profiles seem closer then, never further apart.
+                    profile = np.bincount((shingles % np.uint64(BUCKETS)).astype(int), minlength=BUCKETS)
+                    rows.append((n, np.array(key, np.uint64).tobytes(), prefix.view(np.int64),
+                                 profile.astype(np.uint8).tobytes()))
+                part = pd.DataFrame(rows, columns=["n", "key", "prefix", "profile"])
                 yield part.assign(doc_id=batch["doc_id"].iloc[first:first + len(texts)].to_numpy())
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "n long, key binary, prefix array<long>, doc_id long")
-
-
-def size_class(percent: int) -> Column:
-    """Similar sets are of one class of size ``n`` or of neighbouring ones."""
-    return F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent))).cast("int")
-
-
-def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``cluster`` and ``n`` of distinct sets whose groups may hold similar ones."""
-    groups = sets.groupBy("n", F.xxhash64("prefix").alias("at")).agg(
-        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    groups = stored(groups, "shingle-groups")
-    posts = groups.select(F.explode("prefix").alias("shingle"), "group")
-    # Most shingles stand in one prefix only; nothing after this step sees them.
-    shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
-    posts = stored(posts.join(shared, "shingle"), "shared-shingles").join(
-        groups.select("group", size_class(percent).alias("class")), "group")
-    centres = stored(posts.groupBy("shingle", "class").agg(F.min("group").alias("centre")), "shingle-centres")
-    ties = posts.join(centres, ["shingle", "class"]).select(
-        F.col("group").alias("a"), F.col("centre").alias("b"))
-    # Sets of neighbouring classes can be similar too.
-    above = centres.select("shingle", (F.col("class") - 1).alias("class"), F.col("centre").alias("b"))
-    ties = ties.unionByName(centres.join(above, ["shingle", "class"]).select(F.col("centre").alias("a"), "b"))
-    tied = components(ties).withColumnsRenamed({"node": "group", "component": "cluster"})
-    alone = groups.where("members > 1").select("group").join(tied, "group", "left_anti").withColumn(
-        "cluster", F.col("group"))
-    clusters = tied.select("group", "cluster").unionByName(alone)
-    keyed = groups.select("n", "at", "group").join(clusters, "group")
-    return sets.select("doc_id", "n", F.xxhash64("prefix").alias("at")).join(keyed, ["n", "at"]).select(
-        "doc_id", "cluster", "n")
-
-
-def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the links between sets, by exact intersection sizes."""
+        sign, "n long, key binary, prefix array<long>, profile binary, doc_id long")
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these profiles and sizes can reach the similarity.
+
+    Sets differ in at least as many shingles as their profiles do, and similar ones differ in
+    few for their size.
+    """
+    apart = np.abs((a - b).view(np.int8).astype(np.int16)).sum(-1)
+    return (100 + percent) * np.maximum(apart, np.abs(n_a - n_b)) <= (100 - percent) * (n_a + n_b)
+
+
+def _ties(percent: int):
+    """Links ``a``, ``b`` that connect the groups of a list which may be similar."""
+    keys = ["list", "i", "j"]
+
+    def long_list(rows: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, part: np.ndarray) -> Iterator[tuple]:
+        across = part[rows].min() != part[rows].max()
+        left = rows
+        while len(left):
+            wave, left = [left[0]], left[1:]
+            while wave and len(left):
+                node = wave.pop()
+                near = may_be_similar(profiles[node], profiles[left], sizes[node], sizes[left], percent)
+                if across:
+                    near &= part[left] != part[node]
+                yield np.full(near.sum(), node), left[near]
+                wave += left[near].tolist()
+                left = left[~near]
+
+    def tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lists in whole_groups(batches, keys):
+            ids, sizes, part = (lists[c].to_numpy() for c in ("id", "n", "part"))
+            profiles = np.frombuffer(b"".join(lists["profile"]), np.uint8).reshape(-1, BUCKETS)
+            starts = np.flatnonzero((lists[keys] != lists[keys].shift()).any(axis=1))
+            ends = np.append(starts[1:], len(lists))
+            long = ends - starts > SHORT_LIST
+            pairs = [pair for a, b in zip(starts[long], ends[long])
+                     for pair in long_list(np.arange(a, b), profiles, sizes, part)]
+            # Short lists hold one part each, so every two of their groups are compared.
+            owner, a = ragged(starts[~long], ends[~long])
+            of, b = ragged(a + 1, ends[~long][owner])
+            a = a[of]
+            near = may_be_similar(profiles[a], profiles[b], sizes[a], sizes[b], percent)
+            a, b = (np.concatenate(side) for side in zip((a[near], b[near]), *pairs))
+            yield pd.DataFrame({"a": ids[a], "b": ids[b]}).drop_duplicates()
+    return tie
+
+
+def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``id``, ``cluster`` and ``n`` of distinct sets whose groups may hold similar ones."""
+    alike = ["n", "at", "profile"]
+    sets = sets.withColumn("at", F.xxhash64("prefix"))
+    groups = stored(sets.groupBy(*alike).agg(
+        F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.count("*").alias("members")), "shingle-groups")
+    whole_list = Window.partitionBy("shingle")
+    posts = groups.select("id", F.explode("prefix").alias("shingle")).select(
+        "id", F.count("*").over(whole_list).alias("size"), F.xxhash64(
+            F.count("*").over(whole_list), F.min("id").over(whole_list), F.max("id").over(whole_list),
+            F.bit_xor(F.xxhash64("id")).over(whole_list)).alias("list"))
+    lists = stored(posts.where("size > 1").select("list", "id").distinct(), "shingle-lists")
+    keys = ["list", "i", "j"]
+    dealt = in_blocks(lists, ["list"], BLOCK_GROUPS).join(groups.select("id", "n", "profile"), "id")
+    ties = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_ties(percent), "a long, b long")
+    tied = components(ties).withColumnsRenamed({"node": "id", "component": "cluster"})
+    clusters = groups.join(tied, "id", "left").where("members > 1 or cluster is not null").select(
+        *alike, F.coalesce("cluster", "id").alias("cluster"))
+    return sets.select(F.col("doc_id").alias("id"), *alike).join(clusters, alike).select("id", "cluster", "n")
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets are similar, as a matrix, by exact intersection sizes."""
     sizes = np.array([len(s) for s in sets])
     ids, at = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -135,64 +185,44 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, i
     column, owner = np.unique(at[shared], return_inverse=True)[1], owner[shared]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)), np.int64)
     width = 2048
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         held = np.unique(owner[a:b])
         part = np.zeros((len(held), width), np.float32)
         part[np.searchsorted(held, owner[a:b]), column[a:b] - start] = 1
-        common[np.ix_(held, held)] += part @ part.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    left = np.ones(len(sets), bool)
-    for root in range(len(sets)):
-        if left[root]:
-            left[root], wave = False, [root]
-            while wave:
-                near = np.flatnonzero(linked[wave[0]] & left)
-                left[near] = False
-                yield from ((wave[0], int(k)) for k in near)
-                wave = wave[1:] + near.tolist()
+        common[np.ix_(held, held)] += (part @ part.T).astype(np.int64)
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
 def verified_links(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT,
                    length: int = SHINGLE) -> DataFrame:
     """Links ``a``, ``b`` between members of a cluster, enough to connect all that are linked."""
-    # Each level holds two neighbouring size classes, so sets too far apart never meet.
-    clusters = clusters.select("doc_id", "cluster", F.explode(
-        F.array(size_class(percent), size_class(percent) + 1)).alias("level"))
-    sizes = clusters.groupBy("cluster", "level").agg(F.count("*").alias("size")).where("size > 1")
-    half = BLOCK // 2
-    parts = F.ceil(F.col("size") / half).cast("int")
-    members = clusters.join(sizes, ["cluster", "level"]).withColumn("parts", parts).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    # Every pair of parts meets in one block; a cluster of one part is a block.
-    members = members.select("doc_id", "cluster", "level", F.explode(F.when(F.col("parts") == 1, F.array(
-        F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(F.transform(
-            F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")),
-            lambda other: F.struct(F.least("part", other).alias("i"), F.greatest("part", other).alias("j")))))
-        .alias("block"))
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select(
-        "cluster", "level", "block.i", "block.j", "doc_id", "text")
+    keys = ["cluster", "i", "j"]
+    # The matrix of a block grows with its sets, so that even small sets weigh something.
+    weight = F.col("n") + BLOCK_SHINGLES // BLOCK_GROUPS
+    members = in_blocks(clusters, ["cluster"], BLOCK_SHINGLES, weight).drop("n")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, ids, sets = None, [], []
+        current, ids, parts, sets = None, [], [], []
 
         def links() -> pd.DataFrame:
-            found = list(similar_pairs(sets, percent)) if len(ids) > 1 else []
+            found = forest(similar_sets(sets, percent) & may_meet(np.array(parts))) if len(ids) > 1 else []
             return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
         for batch in batches:
-            keys = list(zip(batch["cluster"], batch["level"], batch["i"], batch["j"]))
+            block = list(zip(*(batch[key] for key in keys)))
             for first, part in blocks(batch["text"].tolist()):
                 for at, shingles in enumerate(shingle_sets(part, length), first):
-                    if keys[at] != current:
+                    if block[at] != current:
                         yield links()
-                        current, ids, sets = keys[at], [], []
-                    ids.append(batch["doc_id"].iloc[at])
+                        current, ids, parts, sets = block[at], [], [], []
+                    ids.append(batch["id"].iloc[at])
+                    parts.append(batch["part"].iloc[at])
                     sets.append(shingles)
         yield links()
 
-    keys = ["cluster", "level", "i", "j"]
     return texts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
 
 
@@ -201,9 +231,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, length: int = SHING
     signed = stored(signatures(docs, percent, length), "shingle-sets")
     filled = signed.where("n > 0")
     sets = stored(filled.groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
-        "distinct-sets")
-    clusters = stored(candidate_groups(sets, percent), "shingle-clusters")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("profile").alias("profile")), "distinct-sets")
+    clusters = stored(candidate_clusters(sets, percent), "shingle-clusters")
     linked = components(verified_links(docs, clusters, percent, length)).withColumnsRenamed(
         {"node": "doc_id", "component": "linked"})
     classes = sets.select("key", "doc_id").join(linked, "doc_id", "left").select(

@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tachyard.llm.blocks import ragged
 from tachyard.llm.tables import stored
 from tachyard.llm.word_index import suffix_array
 
@@ -84,13 +85,6 @@ class DelimitedIndex:
         return state, symbol[at], new_low[at], new_high[at]
 
 
-def ragged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges ``starts`` to ``ends``, each with the index of its range."""
-    sizes = ends - starts
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def one_error(index: DelimitedIndex, text: np.ndarray, last: np.ndarray, length: np.ndarray,
               exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word looked up and an indexed word that differ by one error.

@@ -31,3 +31,13 @@ def test_rows_without_id_and_repeated_rows(spark, scratch):
     assert by_text((r.doc_id, r.text) for r in kept.collect()) == by_text(expected)
     packed = corpus_pipeline.pack_documents(spark, kept, scratch).where("start = 0")
     assert sorted(r.doc_id or 0 for r in packed.collect()) == [0, 0, 1, 2]
+
+
+def test_columns_of_any_name_pass_every_stage_that_compares_rows(docs_of):
+    names = ["row", "hash", "place", "doc", "kept", "id", "n", "cluster"]
+    docs = docs_of(["one text", "one text", "two", None, ""]).selectExpr(
+        "*", "cast(length(text) as long) as n_chars", *[f"concat('{name}', doc_id) as {name}" for name in names])
+    for stage, left in ((corpus_pipeline.keep_one_of_class, [0, 2, 3, 4]), (corpus_pipeline.drop_passages, [0, 1, 2, 3, 4])):
+        kept = stage(None, docs, "").orderBy("doc_id")
+        assert kept.columns == docs.columns
+        assert [(r.doc_id, r.row, r.kept) for r in kept.collect()] == [(k, f"row{k}", f"kept{k}") for k in left]
