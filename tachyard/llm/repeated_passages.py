@@ -11,7 +11,7 @@ form a segment.
 1. Anchors are counted, and only segments whose anchor occurs twice or more are kept.
 2. Equal segments become one, with their earliest place.
 3. Each shard builds an FM-index of its segments and streams their windows through backward
-   search.  The suffix interval of a repeated window gives its earliest place.
+   search, one step a word.  The suffix interval of a window gives its earliest place.
 4. An anchor with more than ``SHARD_SEGMENTS`` different segments is split over several
    shards, and the earliest places of its windows are then reduced over shards.
 5. Places go back to all segments equal to the one indexed, and from there to documents.
@@ -103,17 +103,16 @@ def earliest_places(part: pd.DataFrame) -> pd.DataFrame:
     by_place = np.lexsort((start, doc))
     place[by_place] = np.arange(len(text))
     index = WordIndex(text, WINDOW)
-    windows = np.flatnonzero(offset <= sizes[segment] - WINDOW)
-    rows, low, high = index.repeated(sliding_window_view(text, WINDOW)[windows])
-    least = place[windows]
-    if len(rows):
-        # Intervals of different windows do not overlap.
-        lows, first, back = np.unique(low, return_index=True, return_inverse=True)
-        edges = np.column_stack([lows, high[first]]).ravel()
-        reduced = np.minimum.reduceat(np.append(place[index.order], len(text)), edges)[::2]
-        least[rows] = reduced[back]
+    counts = sizes - WINDOW + 1
+    windows, low = index.match(begins + counts - 1, counts)
+    # The intervals of different windows do not overlap; each holds all places of its window.
+    edges = np.unique(index.starts)
+    first = np.minimum.reduceat(place[index.order], edges)
+    least = np.empty(len(text), np.int64)
+    least[windows] = first[np.searchsorted(edges, low)]
+    least = least[np.flatnonzero(offset <= sizes[segment] - WINDOW)]
     found = by_place[least]
-    cuts = np.cumsum(sizes - WINDOW + 1)[:-1]
+    cuts = np.cumsum(counts)[:-1]
     return pd.DataFrame({"key": part["key"].to_numpy(), "docs": np.split(doc[found], cuts),
                          "starts": np.split(start[found], cuts)})
 

@@ -23,13 +23,14 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 class WordIndex:
-    """Backward search for many word patterns at once.
+    """Backward search for the windows of the indexed text, one step a word.
 
-    ``words`` are symbols from 1; 0 separates sequences.
+    ``words`` are symbols from 1; 0 separates sequences.  Windows hold ``width`` words.
     """
 
-    def __init__(self, words: np.ndarray, depth: int):
-        self.order = suffix_array(words, depth)
+    def __init__(self, words: np.ndarray, width: int):
+        self.words, self.width = words, width
+        self.order = suffix_array(words, width + 1)
         last = words[self.order - 1]  # of the suffix at 0, the final separator
         counts = np.bincount(words)
         self.first = np.concatenate(([0], np.cumsum(counts)))
@@ -40,6 +41,17 @@ class WordIndex:
             zeros = len(last) - int(before[-1])
             self.levels.append((bit, before, zeros))
             last = np.concatenate((last[ones == 0], last[ones == 1]))
+        self.starts = self._intervals()
+
+    def _intervals(self) -> np.ndarray:
+        """For every suffix, the first rank of those that share its first ``width`` words."""
+        alike = np.arange(1, len(self.order))
+        text = np.concatenate((self.words, np.zeros(self.width, self.words.dtype)))
+        for k in range(self.width):
+            alike = alike[text[self.order[alike] + k] == text[self.order[alike - 1] + k]]
+        starts = np.arange(len(self.order))
+        starts[alike] = 0
+        return np.maximum.accumulate(starts)
 
     def _occurrences(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         """How often each symbol stands before place ``at`` of the transform."""
@@ -51,18 +63,26 @@ class WordIndex:
             at = np.where(one, zeros + at_ones, at - at_ones)
         return at - start
 
-    def repeated(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of ``patterns`` that occur at least twice, and their suffix intervals.
+    def _extend(self, symbol: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The first suffix that begins with ``symbol`` and what the suffixes at ``low`` begin with."""
+        return self.first[symbol] + self._occurrences(symbol, low)
+
+    def match(self, last: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of windows in the text, and the first rank of each one's suffix interval.
 
-        Patterns must come from the indexed text.  Words are added from the last to the
-        first; a pattern leaves the search when only one occurrence remains.
+        ``count`` windows end the run of windows at each place of ``last``.  The last one is
+        searched word by word.  Each window before it takes one word more in front, and then
+        gives up the word at its end by widening to all suffixes that share the rest.
         """
-        rows = np.arange(len(patterns))
-        low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(self.order))
-        for k in reversed(range(patterns.shape[1])):
-            symbol = patterns[rows, k]
-            low = self.first[symbol] + self._occurrences(symbol, low)
-            high = self.first[symbol] + self._occurrences(symbol, high)
-            more = high - low > 1
-            rows, low, high = rows[more], low[more], high[more]
-        return rows, low, high
+        low = np.zeros(len(last), np.int64)
+        for k in reversed(range(self.width)):
+            low = self._extend(self.words[last + k], low)
+        places, ranks, back = [last], [low], 0
+        while len(last):
+            back += 1
+            more = count > back
+            last, count, low = last[more], count[more], low[more]
+            low = self.starts[self._extend(self.words[last - back], low)]
+            places.append(last - back)
+            ranks.append(low)
+        return np.concatenate(places), np.concatenate(ranks)
