@@ -23,7 +23,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -49,18 +49,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def token_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """A function from texts to their token ids."""
+    import tiktoken
+    from tachyard.llm.byte_pairs import word_encoder
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    by_word = word_encoder(ranks)
+    special, number = next(iter(SPECIAL.items()))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return np.array(encoding.encode(text, allowed_special="all"), "<u4")
+        except ValueError:  # its splitter gives up on a million spaces in a row
+            parts = np.array(number, "<u4").tobytes().join(map(by_word, text.split(special)))
+            return np.frombuffer(parts, "<u4")
+    return encode
+
+
 def pieces(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per piece: where it lies in its document, its length and its checksum."""
     broadcast = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=broadcast.value,
-                                     special_tokens=SPECIAL)
+        encode = token_encoder(broadcast.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_TOKEN], "<u4")
+                ids = np.append(encode(text or ""), np.array(END_TOKEN, "<u4"))
                 at = {*range(0, len(ids), CAPACITY), len(ids), *(len(ids) // n * n for n in CUTS)}
                 for start, end in pairwise(sorted(at)):
                     part = ids[start:end]

@@ -80,6 +80,16 @@ def open_file(path: str):
     return system.open_input_file(name)
 
 
+def _head(file, at: int, data: bytes) -> bytes:
+    """``data``, which begins at ``at``, read on until it holds the blank line that ends the header.
+
+    A record ends with a blank line too, so no more than one record is read.
+    """
+    while END not in data and (more := file.read_at(HEADER_BYTES, at + len(data))):
+        data += more
+    return data
+
+
 def _boundary(head: bytes) -> int | None:
     """Bytes from a record's start to the next one, from the start of the record."""
     end = head.find(END)
@@ -94,11 +104,13 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with open_file(path) as file:
                 file.seek(start)
                 data = file.read(min(end + HEADER_BYTES, length) - start)
-            found, at = {}, data.find(MAGIC)
-            while 0 <= at < end - start:
-                if step := _boundary(data[at:at + HEADER_BYTES]):
-                    found[start + at] = start + at + step
-                at = data.find(MAGIC, at + 1)
+                found, at = {}, data.find(MAGIC)
+                while 0 <= at < end - start:
+                    blank = data.find(END, at)
+                    head = data[at:blank + len(END)] if blank >= 0 else _head(file, start + at, data[at:])
+                    if step := _boundary(head):
+                        found[start + at] = start + at + step
+                    at = data.find(MAGIC, at + 1)
             for at in sorted(found, reverse=True):  # later boundaries first
                 if found[at] < end:
                     found[at] = found.get(found[at], -1)
@@ -132,12 +144,11 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             end, rows, size = (at // RANGE_BYTES + 1) * RANGE_BYTES, [], 0
             with open_file(path) as file:
                 while at < min(end, file.size()):
-                    file.seek(at)
-                    head = file.read(HEADER_BYTES)
+                    head = _head(file, at, file.read_at(HEADER_BYTES, at))
                     step, body = _boundary(head), head.find(END) + len(END)
                     block = head[body:step - len(END)]
-                    if step > len(head):
-                        block += file.read(step - len(END) - len(head))
+                    if (missing := step - len(END) - len(head)) > 0:
+                        block += file.read_at(missing, at + len(head))
                     http, _, payload = block.partition(END)
                     full = _field(http, b"Content-Length")
                     rows.append((path, at, *(_field(head[:body], name) for name in (

@@ -56,6 +56,29 @@ def test_special_text_is_one_token(docs_of):
     assert (row.doc_tokens, row.ids_crc32) == (5, zlib.crc32(ids.tobytes()))
 
 
+def test_long_white_space_is_encoded(docs_of):
+    ranks = packing.read_ranks(RANKS)
+    encode = packing.token_encoder(ranks)
+    text = "a<|endoftext|>b" + " " * 1_200_000 + "c"
+    ids = encode(text).tolist()
+    assert ids[:3] == [ranks[b"a"], 50256, ranks[b"b"]] and ids[-1] == ranks[b" c"]
+    names = {number: token for token, number in ranks.items()} | {50256: b"<|endoftext|>"}
+    assert b"".join(names[k] for k in ids) == text.encode()
+
+
+def test_archive_of_records_around_the_read_size_and_with_long_addresses(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "HEADER_BYTES", 512)
+    monkeypatch.setattr(warc, "RANGE_BYTES", 2048)
+    pages = [(k, "http://example.org/" + "u" * (k * 9), "é" * (k // 3)) for k in range(150)] + [(999, "x" * 5000, None)]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc")
+    rows = {r.record_id: r for r in warc.read_archive(spark, f"{scratch}/warc").collect()}
+    assert len(rows) == len(pages)
+    for page, url, html in pages:
+        row = rows[f"<urn:page:{page}>"]
+        assert row.target_uri == url and row.payload_bytes == len((html or "").encode())
+        assert row.record_type == "revisit" or bytes(row.payload) == (html or "").encode()
+
+
 def test_archive_ignores_records_inside_payloads(spark, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 4096)
     # A payload made up to look like the end of one record and another record.
