@@ -12,7 +12,7 @@ their prefixes, the rarest ``100 - percent`` per cent or so.  The join works on
 2. groups that share a prefix shingle are on one list, and equal lists are kept once.  Pairs
    of a list are filtered by their profiles: where these differ too much, the sets do.  The
    pairs that pass are not listed but reported as links enough to connect them, and connect
-   groups into clusters;
+   groups into clusters.  Within these, large sets are filtered again by finer profiles;
 3. clusters are expanded to their members, whose sets are compared exactly.
 
 Lists and clusters are compared in blocks of bounded size.  Each text is sent once, or once
@@ -44,6 +44,10 @@ SHINGLE = 3
 PERCENT = 90
 COUNTERS = 1 << 18
 BUCKETS = 64
+# Sets of more shingles than LONG_SET have a second profile with WIDE_BUCKETS classes: in a
+# few classes, large sets look alike whatever they hold.
+LONG_SET = 1000
+WIDE_BUCKETS = 2048
 # Groups on one list, and shingles of the sets, that are compared in one block at most.
 BLOCK_GROUPS = 2000
 BLOCK_SHINGLES = 4_000_000
@@ -84,6 +88,16 @@ def _counts(docs: DataFrame, length: int) -> np.ndarray:
     return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int32)
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each class, for large sets in two divisions.
+
+    Counts are kept modulo 256: profiles seem closer then, never further apart.
+    """
+    return b"".join(
+        np.bincount((shingles % np.uint64(classes)).astype(int), minlength=classes).astype(np.uint8).tobytes()
+        for classes in ((BUCKETS, WIDE_BUCKETS) if len(shingles) > LONG_SET else (BUCKETS,)))
+
+
 def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """Per document: set size ``n``, a 128-bit ``key``, the ``prefix`` and the ``profile`` of the set."""
     rarity = docs.sparkSession.sparkContext.broadcast(_counts(docs, length))
@@ -97,10 +111,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -
                     order = np.lexsort((shingles, rarity.value[(shingles % np.uint64(COUNTERS)).astype(int)]))
                     prefix = shingles[order[:n - (n * percent + 99) // 100 + 1 if n else 0]]
                     key = shingles.sum(), mix(shingles ^ np.uint64(99)).sum()
-                    # Counts are kept modulo 256: profiles seem closer then, never further apart.
-                    profile = np.bincount((shingles % np.uint64(BUCKETS)).astype(int), minlength=BUCKETS)
-                    rows.append((n, np.array(key, np.uint64).tobytes(), prefix.view(np.int64),
-                                 profile.astype(np.uint8).tobytes()))
+                    rows.append((n, np.array(key, np.uint64).tobytes(), prefix.view(np.int64), profile(shingles)))
                 part = pd.DataFrame(rows, columns=["n", "key", "prefix", "profile"])
                 yield part.assign(doc_id=batch["doc_id"].iloc[first:first + len(texts)].to_numpy())
 
@@ -108,53 +119,76 @@ def signatures(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -
         sign, "n long, key binary, prefix array<long>, profile binary, doc_id long")
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets with these profiles and sizes can reach the similarity.
+class Profiles:
+    """Sizes and profiles of sets, to tell which cannot reach the similarity.
 
     Sets differ in at least as many shingles as their profiles do, and similar ones differ in
     few for their size.
     """
-    apart = np.abs((a - b).view(np.int8).astype(np.int16)).sum(-1)
-    return (100 + percent) * np.maximum(apart, np.abs(n_a - n_b)) <= (100 - percent) * (n_a + n_b)
+
+    def __init__(self, profiles: pd.Series, sizes: np.ndarray, percent: int):
+        self.sizes, self.percent = sizes, percent
+        self.narrow = np.frombuffer(b"".join(p[:BUCKETS] for p in profiles), np.uint8).reshape(-1, BUCKETS)
+        large = (profiles.map(len) > BUCKETS).to_numpy()
+        self.wide = np.frombuffer(b"".join(p[BUCKETS:] for p in profiles), np.uint8).reshape(-1, WIDE_BUCKETS)
+        self.at = np.where(large, np.cumsum(large) - 1, -1)
+
+    def may_be_similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of sets ``a`` and ``b`` remain, as places in them."""
+        sizes = self.sizes[a] + self.sizes[b]
+        apart = np.abs(self.sizes[a] - self.sizes[b])
+        left = np.arange(len(a))
+        for table, row in ((self.narrow, np.arange(len(self.at))), (self.wide, self.at)):
+            for start in range(0, len(left), 4096):
+                some = left[start:start + 4096]
+                some = some[(row[a[some]] >= 0) & (row[b[some]] >= 0)]
+                differ = np.abs((table[row[a[some]]] - table[row[b[some]]]).view(np.int8).astype(np.int16))
+                apart[some] = np.maximum(apart[some], differ.sum(-1))
+            left = left[(100 + self.percent) * apart[left] <= (100 - self.percent) * sizes[left]]
+        return left
 
 
 def _ties(percent: int):
     """Links ``a``, ``b`` that connect the groups of a list which may be similar."""
     keys = ["list", "i", "j"]
 
-    def long_list(rows: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, part: np.ndarray) -> Iterator[tuple]:
+    def long_list(rows: np.ndarray, sets: Profiles, part: np.ndarray) -> Iterator[tuple]:
         across = part[rows].min() != part[rows].max()
         left = rows
         while len(left):
             wave, left = [left[0]], left[1:]
             while wave and len(left):
                 node = wave.pop()
-                near = may_be_similar(profiles[node], profiles[left], sizes[node], sizes[left], percent)
-                if across:
-                    near &= part[left] != part[node]
-                yield np.full(near.sum(), node), left[near]
+                others = np.flatnonzero(part[left] != part[node]) if across else np.arange(len(left))
+                near = others[sets.may_be_similar(np.full(len(others), node), left[others])]
+                yield np.full(len(near), node), left[near]
                 wave += left[near].tolist()
-                left = left[~near]
+                left = np.delete(left, near)
 
     def tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lists in whole_groups(batches, keys):
-            ids, sizes, part = (lists[c].to_numpy() for c in ("id", "n", "part"))
-            profiles = np.frombuffer(b"".join(lists["profile"]), np.uint8).reshape(-1, BUCKETS)
+            ids, part = lists["id"].to_numpy(), lists["part"].to_numpy()
+            sets = Profiles(lists["profile"], lists["n"].to_numpy(), percent)
             starts = np.flatnonzero((lists[keys] != lists[keys].shift()).any(axis=1))
             ends = np.append(starts[1:], len(lists))
             long = ends - starts > SHORT_LIST
-            pairs = [pair for a, b in zip(starts[long], ends[long])
-                     for pair in long_list(np.arange(a, b), profiles, sizes, part)]
-            # Short lists hold one part each, so every two of their groups are compared.
+            pairs = [pair for a, b in zip(starts[long], ends[long]) for pair in long_list(np.arange(a, b), sets, part)]
             owner, a = ragged(starts[~long], ends[~long])
             of, b = ragged(a + 1, ends[~long][owner])
-            a = a[of]
-            near = may_be_similar(profiles[a], profiles[b], sizes[a], sizes[b], percent)
-            a, b = (np.concatenate(side) for side in zip((a[near], b[near]), *pairs))
+            near = sets.may_be_similar(a[of], b)
+            a, b = (np.concatenate(side) for side in zip((a[of][near], b[near]), *pairs))
             yield pd.DataFrame({"a": ids[a], "b": ids[b]}).drop_duplicates()
     return tie
 
 
+def _tied(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``cluster`` of the groups that ties within the ``lists`` connect."""
+    keys = ["list", "i", "j"]
+    dealt = in_blocks(lists, ["list"], BLOCK_GROUPS).join(groups, "id")
+    ties = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_ties(percent), "a long, b long")
+    return components(ties).withColumnsRenamed({"node": "id", "component": "cluster"})
+
+
 def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``id``, ``cluster`` and ``n`` of distinct sets whose groups may hold similar ones."""
     alike = ["n", "at", "profile"]
@@ -167,10 +201,10 @@ def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.count("*").over(whole_list), F.min("id").over(whole_list), F.max("id").over(whole_list),
             F.bit_xor(F.xxhash64("id")).over(whole_list)).alias("list"))
     lists = stored(posts.where("size > 1").select("list", "id").distinct(), "shingle-lists")
-    keys = ["list", "i", "j"]
-    dealt = in_blocks(lists, ["list"], BLOCK_GROUPS).join(groups.select("id", "n", "profile"), "id")
-    ties = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_ties(percent), "a long, b long")
-    tied = components(ties).withColumnsRenamed({"node": "id", "component": "cluster"})
+    narrow = groups.select("id", "n", F.substring("profile", 1, BUCKETS).alias("profile"))
+    tied = _tied(lists, narrow, percent)
+    # Few groups are left, so that their whole profiles can be compared.
+    tied = _tied(tied.withColumnRenamed("cluster", "list"), groups.select("id", "n", "profile"), percent)
     clusters = groups.join(tied, "id", "left").where("members > 1 or cluster is not null").select(
         *alike, F.coalesce("cluster", "id").alias("cluster"))
     return sets.select(F.col("doc_id").alias("id"), *alike).join(clusters, alike).select("id", "cluster", "n")
