@@ -90,36 +90,35 @@ def alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
                                 new_work_dir(spark, "alert_fanout"))
 
 
-def _live(spark: SparkSession, data_dir: str, views, name: str):
+def _live(spark: SparkSession, data_dir: str, name: str):
     return live_views_job(spark, _alerts(spark, data_dir), tables.fleet_roster(spark, data_dir),
-                          new_work_dir(spark, name), views=views)
+                          new_work_dir(spark, name))
 
 
 def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintained latest alert speed of every roster vehicle."""
-    return _live(spark, data_dir, ("snapshot",), "live_snapshot").current("snapshot")
+    return _live(spark, data_dir, "live_snapshot").current("snapshot")
 
 
 def live_fleet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintained fleet size, speeding vehicles and their share."""
-    return _live(spark, data_dir, ("stats",), "live_fleet_stats").current("stats")
+    return _live(spark, data_dir, "live_fleet_stats").current("stats")
 
 
 def live_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintained newest-30 speed series per roster vehicle."""
-    return _live(spark, data_dir, ("series",), "live_speed_series").current("series")
+    return _live(spark, data_dir, "live_speed_series").current("series")
 
 
 def live_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintained log of the newest 100 roster-fleet alerts."""
-    return _live(spark, data_dir, ("history",), "live_history").current("history")
+    return _live(spark, data_dir, "live_history").current("history")
 
 
 def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard job: all four views maintained by one query.  Returns
-    the fleet statistics; the other views are in the same work folder."""
-    return _live(spark, data_dir, ("snapshot", "stats", "series", "history"),
-                 "live_views").current("stats")
+    the fleet statistics; the other views are read from the same work folder."""
+    return _live(spark, data_dir, "live_views").current("stats")
 
 
 def live_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +128,5 @@ def live_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "live_current_status")
     detection.report_stream_job(spark, _lines_path(data_dir), f"{work}/detect")
     reports = topics.folder_stream(spark, f"{work}/detect/reports", schemas.REPORT)
-    live = live_status_job(spark, reports, tables.fleet_roster(spark, data_dir), f"{work}/views",
-                           views=("snapshot", "stats"))
+    live = live_status_job(spark, reports, tables.fleet_roster(spark, data_dir), f"{work}/views")
     return live.current("stats")

@@ -46,31 +46,46 @@ def fleet_gate_job(spark: SparkSession, alerts: DataFrame, roster: DataFrame,
 DEDUP_KEYS = ["car_id", "window_start"]
 
 
-def dedup_job(spark: SparkSession, alerts: DataFrame, work_dir: str, zone: str = "UTC",
-              retention: str | None = None) -> DataFrame:
-    """Repeated alerts removed on (car_id, window_start) across batches.
-
-    A streaming aggregate keeps, per key, the first row in feed order; in
-    update mode each batch emits only the keys it changed, which are written
-    as that batch's folder of a change log.  The current table is the newest
-    change per key.  ``retention`` (for example ``"1 day"``) bounds the state
-    with a watermark on ``window_start``; without it the state keeps every key
-    so that a repeat is recognised however late it comes.
+FIRST_SCHEMA = ("car_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_speed DOUBLE, "
+                "broker_time TIMESTAMP, topic_partition INT, msg_offset BIGINT, changed_by BIGINT")
+
+
+def _newest_change(log: DataFrame) -> DataFrame:
+    others = [c for c in log.columns if c not in (*DEDUP_KEYS, "changed_by", "day")]
+    return log.groupBy(*DEDUP_KEYS).agg(F.max_by(F.struct(*others), "changed_by").alias("row")).select(
+        *DEDUP_KEYS, "row.*")
+
+
+def dedup_job(spark: SparkSession, alerts: DataFrame, work_dir: str, zone: str = "UTC") -> DataFrame:
+    """Repeated alerts removed on (car_id, window_start) across batches and restarts.
+
+    The first alert of each key in feed order is kept in a log, divided by the day of its
+    window.  A batch reads only the days of its own alerts, and writes the keys that are new
+    or that it has an earlier alert of.  So a repeat is recognised however late it comes, and
+    the query itself keeps no state.
     """
-    typed = A.ingest_alerts(alerts, zone)
-    if retention:
-        typed = typed.withWatermark("window_start", retention)
-    first = F.min_by(F.struct("window_end", "avg_speed", "broker_time"), A.feed_key())
-    deduped = (typed.groupBy(*DEDUP_KEYS).agg(first.alias("r"))
-               .select(*DEDUP_KEYS, "r.window_end", "r.avg_speed", "r.broker_time"))
-    log = f"{work_dir}/changes"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changes(batch, log, batch_id)
-
-    run_available(deduped.writeStream.outputMode("update").foreachBatch(apply),
-                  f"{work_dir}/checkpoint")
-    return sinks.read_changes(spark, log, DEDUP_KEYS, deduped.schema)
+    log = f"{work_dir}/firsts"
+    day = F.date_format("window_start", "yyyyMMdd")
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        row = F.struct("window_end", "avg_speed", *FL.ALERT_FEED_ORDER)
+        firsts = (batch.groupBy(*DEDUP_KEYS).agg(F.min_by(row, A.feed_key()).alias("row"))
+                  .select(*DEDUP_KEYS, "row.*", day.alias("day")).persist())
+        try:
+            days = [found[0] for found in firsts.select("day").distinct().collect()]
+            known = sinks.read_parts(spark, log, "day", days, FIRST_SCHEMA)
+            known = _newest_change(known.where(F.col("changed_by") < batch_id)).select(
+                *DEDUP_KEYS, A.feed_key().alias("known"))
+            changed = firsts.join(known, DEDUP_KEYS, "left").where(
+                F.col("known").isNull() | (A.feed_key() < F.col("known"))).drop("known")
+            sinks.replace_parts(changed.withColumn("changed_by", F.lit(batch_id)), log, ["day", "changed_by"])
+        finally:
+            firsts.unpersist()
+
+    run_available(A.ingest_alerts(alerts, zone).writeStream.foreachBatch(keep_first), f"{work_dir}/checkpoint")
+    found = sinks.read_if_there(spark.read.schema(FIRST_SCHEMA).parquet, log)
+    rows = spark.createDataFrame([], FIRST_SCHEMA) if found is None else found
+    return _newest_change(rows).select(*DEDUP_KEYS, "window_end", "avg_speed", "broker_time")
 
 
 def fanout_job(spark: SparkSession, alerts: DataFrame, sink_names: list[str],

@@ -101,7 +101,6 @@ def overspeed_alert_files(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return spark.read.text(out_dir).select(F.col("value").alias("payload"))
 
 
-
 def counted_report_stream(lines: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed vehicle-window reports with the number of readings counted."""
     means = W.window_avg_speed(with_event_time(lines, delay))
@@ -126,6 +125,13 @@ def closed_windows_job(spark: SparkSession, lines: DataFrame, work_dir: str,
     return spark.read.schema(schema).parquet(log)
 
 
+def open_windows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Vehicle windows that the job of ``work_dir`` has not emitted yet, read from its state."""
+    state = spark.read.format("statestore").load(f"{work_dir}/checkpoint")
+    return state.select("key.car_id", F.col("key.window.start").alias("window_start"),
+                        F.col("key.window.end").alias("window_end"))
+
+
 def late_data_report(emitted: DataFrame, lines: DataFrame) -> DataFrame:
     """Windows as the stream emitted them beside the same windows over every
     reading.  ``readings_left_out`` counts readings that reached the job after

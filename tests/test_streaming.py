@@ -267,10 +267,40 @@ def test_live_views_replay_a_batch_that_failed_halfway(spark, scratch):
         RC.speed_series(RC.recent_per_vehicle(gated)).collect())
 
 
-def test_dedup_with_retention_bounds_state_and_keeps_results(spark, scratch):
+def test_live_views_keep_a_fixed_number_of_folders(spark, scratch):
+    import os
+
+    from tachyard.streaming.views import LiveViews
+
+    roster = spark.createDataFrame([(f"car{i}", None, None) for i in range(3)], schemas.FLEET_ROSTER)
+    live = LiveViews(spark, roster, f"{scratch}/views")
+    rows = A.ingest_alerts(_alert_rows(spark, [(f"car{i % 3}", 101.0 + i, i * 2) for i in range(45)], 0))
+    batches = rows.collect()
+    for batch_id in range(45):  # one alert a batch; every vehicle rests for two batches
+        live.update(spark.createDataFrame([batches[batch_id]], rows.schema), batch_id)
+        if batch_id == 20:
+            folders = {name: len(os.listdir(f"{scratch}/views/{name}")) for name in ("points", "history")}
+    assert folders == {name: len(os.listdir(f"{scratch}/views/{name}")) for name in folders}
+    later = LiveViews(spark, roster, f"{scratch}/views")  # views asked for only now
+    assert sorted(later.current("series").collect()) == sorted(
+        RC.speed_series(RC.recent_per_vehicle(rows)).collect())
+    assert later.current("history").count() == 45
+    assert {r.car_id: r.avg_speed for r in later.current("snapshot").collect()} == {
+        "car0": 143.0, "car1": 144.0, "car2": 145.0}
+
+
+def test_emitted_windows_have_left_the_state(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    topic.add_lines([("car1", 130, i * 1000) for i in range(20)] + [("car2", 90, 3000)])
+    emitted = detection.closed_windows_job(spark, topic.stream(), f"{scratch}/job")
+    closed = {(r.car_id, r.window_end) for r in emitted.collect()}
+    still_open = {(r.car_id, r.window_end) for r in detection.open_windows(spark, f"{scratch}/job").collect()}
+    assert ("car2", at(7000)) in closed and not closed & still_open
+    # the largest event time is 19 s, so windows that end after 17 s are open
+    assert still_open == {("car1", at(end * 1000)) for end in (19, 21, 23)}
+
+
+def test_dedup_of_an_empty_topic(spark, scratch):
     topic = Topic(spark, f"{scratch}/alerts", schemas.ALERT_MESSAGES)
-    rows = _alert_rows(spark, [("car1", 101.0, 0), ("car2", 102.0, 0), ("car1", 101.0, 0)], 0)
-    topic.add_rows(rows)
-    out = consumers.dedup_job(spark, topic.stream(), f"{scratch}/job", retention="1 hour")
-    assert sorted((r.car_id, r.avg_speed) for r in out.collect()) == [
-        ("car1", 101.0), ("car2", 102.0)]
+    topic.add_rows(spark.createDataFrame([], schemas.ALERT_MESSAGES))
+    assert consumers.dedup_job(spark, topic.stream(), f"{scratch}/job").count() == 0
