@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachyard.llm.byte_words import blocks, mix, word_hashes
-from tachyard.llm.tables import stored
+from tachyard.llm.tables import settled, stored
 from tachyard.llm.word_index import WordIndex
 
 WINDOW = 20
@@ -200,5 +200,6 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                                  text.decode("utf-8", "surrogatepass")))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.select("doc_id", "text").join(repeated_windows(docs), "doc_id", "left").mapInPandas(
+    windows = settled(docs.sparkSession, lambda: repeated_windows(docs), "repeated-windows")
+    return docs.select("doc_id", "text").join(windows, "doc_id", "left").mapInPandas(
         rebuild, "doc_id long, n_words long, n_removed long, kept string")

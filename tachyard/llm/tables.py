@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tachyard.session import new_work_dir
@@ -11,6 +13,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Folders written while :func:`settled` makes its table, one list for each call under way.
+_made: list[list[str]] = []
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` once to the session's shared folder and read them back.
 
@@ -18,6 +24,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     own part, and Spark knows the table's size when it plans a join.
     """
     spark = rows.sparkSession
-    path = f"{new_work_dir(spark, name)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_work_dir(spark, name)
+    if _made:
+        _made[-1].append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``make`` returns, and delete those that it stored on the way."""
+    _made.append([])
+    try:
+        rows = make()
+    finally:
+        folders = _made.pop()
+    result = stored(rows, name)
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
