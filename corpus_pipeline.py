@@ -16,7 +16,7 @@ from tachyard.llm.packing import pack
 from tachyard.llm.quality_attention import keep_good
 from tachyard.llm.repeated_passages import drop_repeated_passages
 from tachyard.llm.shingle_join import near_duplicates
-from tachyard.llm.tables import read_table, stored
+from tachyard.llm.tables import read_table, settled, stored
 
 # Near duplicates share this percentage of their runs of so many words.
 SIMILAR_PERCENT = 80
@@ -57,8 +57,11 @@ def drop_line_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the least id, of each class of near duplicates."""
     rows = _numbered(docs)
-    classes = near_duplicates(_texts(rows), SIMILAR_PERCENT, SIMILAR_WORDS)
-    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+
+    def first_rows() -> DataFrame:
+        classes = near_duplicates(_texts(rows), SIMILAR_PERCENT, SIMILAR_WORDS)
+        return classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    firsts = settled(docs.sparkSession, first_rows, "first-rows")
     return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
@@ -66,9 +69,10 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents without repeated passages; those that were nothing else go."""
     rows = _numbered(docs)
     kept = drop_repeated_passages(_texts(rows)).where("n_removed = 0 or n_removed < n_words")
-    changed = rows.join(kept.select(F.col("doc_id").alias("row"), "kept"), "row")
-    return _with_text(changed.select(F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*"),
-                      docs.columns)
+    changed = rows.withColumn("doc", F.col("doc").dropFields("text")).join(
+        kept.select(F.col("doc_id").alias("row"), "kept"), "row")
+    changed = changed.select(F.col("doc").withField("text", F.col("kept")).alias("doc"))
+    return _with_text(changed.select("doc.*"), docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
