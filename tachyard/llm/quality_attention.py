@@ -5,8 +5,8 @@ labelled.  Every passage is encoded, gated attention weighs the passages of a
 document, and the weighted sum of their encodings is scored.  The weights of all
 layers are learned together from document labels.
 
-Fitting uses a bounded sample: at most ``PER_CLASS`` labelled documents of either
-class, each with at most ``BAG`` passages spread over its text.  Scoring reads every
+Fitting reads every passage of a bounded sample: at most ``PER_CLASS`` labelled documents
+of either class, none of them longer than ``samples.MAX_CHARS``.  Scoring reads every
 passage of every document, a few megabytes of text at a time.
 
 Defined cases: a null or empty text is one passage without bytes and gets a score;
@@ -28,7 +28,6 @@ from tachyard.llm.samples import labelled_sample, remainder
 
 PASSAGE = 1024
 PER_CLASS = 4000
-BAG = 32
 HASHES = 256
 SHRINK = 64  # bytes added to a passage's size, so that short texts have weak features
 HIDDEN, GATE = 24, 12
@@ -88,13 +87,16 @@ def gradients(net: dict, x: np.ndarray, starts: np.ndarray, y: np.ndarray) -> di
 
 
 def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> dict:
-    """Learn all layers by Adam on small batches of documents."""
+    """Learn all layers by Adam on small batches of documents.
+
+    The result is the mean over the last half of the steps, which evens out single batches.
+    """
     rng = np.random.default_rng(seed)
     width = bags[0].shape[1]
     shapes = {"w": (width, HIDDEN), "b": (HIDDEN,), "v": (HIDDEN, GATE), "u": (HIDDEN, GATE),
               "a": (GATE,), "c": (HIDDEN,), "d": ()}
     net = {k: rng.normal(0, 0.1, s) if k not in "bd" else np.zeros(s) for k, s in shapes.items()}
-    m, v = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
+    m, v, mean = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(3))
     for step in range(1, STEPS + 1):
         pick = rng.integers(0, len(bags), BATCH_DOCS)
         x = np.concatenate([bags[i] for i in pick])
@@ -104,7 +106,9 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> dict:
             m[k] = 0.9 * m[k] + 0.1 * g
             v[k] = 0.99 * v[k] + 0.01 * g * g
             net[k] = net[k] - RATE * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-8)
-    return net
+            if step > STEPS // 2:
+                mean[k] = mean[k] + net[k] / (STEPS - STEPS // 2)
+    return mean
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> dict | float:
@@ -113,12 +117,10 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> dict |
         for batch in batches:
             for first, texts in blocks(batch["text"].tolist()):
                 owner, x = encode(texts)
-                rows = []
-                for i in range(len(texts)):
-                    bag = x[owner == i]
-                    bag = bag[np.unique(np.linspace(0, len(bag) - 1, BAG).astype(int))]
-                    rows.append((batch["id"].iloc[first + i], batch["label"].iloc[first + i], bag.tobytes()))
-                yield pd.DataFrame(rows, columns=["id", "label", "bag"])
+                cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+                part = batch.iloc[first:first + len(texts)]
+                yield pd.DataFrame({"id": part["id"], "label": part["label"], "bag": [
+                    x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
     sample = labelled_sample(docs, labels, label, PER_CLASS, FOLDS, HELD_OUT)
     found = sample.mapInPandas(bags, "id long, label int, bag binary").toPandas().sort_values(["id", "bag"])
     y = found["label"].to_numpy(float)

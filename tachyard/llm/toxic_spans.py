@@ -10,8 +10,9 @@ whole and in parallel.  Forward-backward marginals give each word's probability
 being toxic.  The score of a document is the highest of them, and runs of words
 above one half are its offending spans.
 
-Words are runs of letters, lower-cased in ASCII.  Fitting uses a bounded sample of at
-most ``PER_CLASS`` labelled documents of either class.
+Words are runs of letters, lower-cased in ASCII.  Fitting reads the whole texts of a
+bounded sample: at most ``PER_CLASS`` labelled documents of either class, none of them
+longer than ``samples.MAX_CHARS``.
 
 Defined cases: null and empty texts have no words and score 0; equal texts score
 alike; without toxic documents in the sample no word is toxic.
@@ -31,9 +32,8 @@ from tachyard.llm.samples import labelled_sample, remainder
 
 LETTERS = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 CHAIN = 64
-PER_CLASS = 2000
-SAMPLE_WORDS = 1000  # of a sampled document, for fitting only
-MIN_SHARE, MIN_SPREAD = 0.9, 0.02  # toxic share of a word's contexts; contexts per toxic document
+PER_CLASS = 1500
+MIN_SHARE, MIN_CONTEXTS = 0.9, 3  # toxic share of a word's contexts; toxic contexts it needs
 STEPS, RATE, DECAY = 40, 0.5, 1e-5
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
@@ -96,7 +96,7 @@ def fit(owner: np.ndarray, words: np.ndarray, toxic_doc: np.ndarray) -> dict:
     surprise = in_toxic * np.log(np.maximum(share, 1e-9) / usual) + in_other * np.log(
         np.maximum(1 - share, 1e-9) / (1 - usual))
     marked = vocabulary[(share >= MIN_SHARE) & (surprise > np.log(len(vocabulary)))
-                        & (in_toxic >= MIN_SPREAD * toxic_doc.sum())]
+                        & (in_toxic >= MIN_CONTEXTS)]
     vocabulary = vocabulary[known]
     y = np.isin(words, marked) & toxic_doc[owner]
     at = lookup(vocabulary, words)
@@ -138,7 +138,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict | No
                 cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
                 part = batch.iloc[first:first + len(texts)]
                 yield pd.DataFrame({"id": part["id"], "label": part["label"], "words": [
-                    hashes[a:min(b, a + SAMPLE_WORDS)].tobytes() for a, b in zip(cuts, cuts[1:])]})
+                    hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
     found = (labelled_sample(docs, labels, label, PER_CLASS, FOLDS, HELD_OUT)
              .mapInPandas(words, "id long, label int, words binary").toPandas().sort_values(["id", "words"]))
     bags = [np.frombuffer(w, np.uint64) for w in found["words"]]
@@ -149,6 +149,12 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict | No
     return fit(owner, np.concatenate(bags), toxic)
 
 
+def characters_before(text: bytes) -> np.ndarray:
+    """The number of characters that begin before each byte of UTF-8 text, and in all of it."""
+    begins = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
+    return np.concatenate(([0], np.cumsum(begins)))
+
+
 def tag(field: dict, texts: list[bytes]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
     """Score and offending character spans of each text."""
     score, spans = np.zeros(len(texts)), [[] for _ in texts]
@@ -163,13 +169,15 @@ def tag(field: dict, texts: list[bytes]) -> tuple[np.ndarray, list[list[tuple[in
     hits = np.flatnonzero(p >= 0.5)
     joined = np.diff(hits, prepend=-2) == 1
     joined[1:] &= owner[hits[1:]] == owner[hits[:-1]]
+    document = -1
     for at, follows in zip(hits, joined):
-        text, found = texts[owner[at]], spans[owner[at]]
-        end = len(text[:ends[at]].decode("utf-8", "replace"))
+        if owner[at] != document:
+            document = owner[at]
+            found, before = spans[document], characters_before(texts[document])
         if follows:
-            found[-1] = (found[-1][0], end)
+            found[-1] = (found[-1][0], int(before[ends[at]]))
         else:
-            found.append((len(text[:starts[at]].decode("utf-8", "replace")), end))
+            found.append((int(before[starts[at]]), int(before[ends[at]])))
     return score, spans
 
 

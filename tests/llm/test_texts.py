@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tachyard.llm import byte_pairs, fingerprints, packing, quality_attention, toxic_spans, warc
+from tachyard.llm.byte_words import word_hashes
 from tachyard.llm.line_rules import judge_lines
 from tachyard.session import new_work_dir
 
@@ -129,3 +130,28 @@ def test_classifiers_on_held_out_documents(docs_of):
     odd = docs_of([None, "", "x"], 1000)
     assert quality_attention.score_quality(odd, labels).where("score between 0 and 1").count() == 3
     assert toxic_spans.score_toxicity(odd, labels).where("score = 0").count() == 3
+
+
+def test_long_and_repeated_texts_are_read_whole(spark):
+    """A line added 8,192 times, and offsets far into a text of many insults (made up for the test)."""
+    line, many = "a plain line", "\n".join(["a plain line"] * 8193)
+    one, other = spark.createDataFrame([(line, many)], "one string, other string").select(
+        fingerprints.fingerprint(F.col("one")), fingerprints.fingerprint(F.col("other"))).first()
+    assert one != other
+    field = {"vocabulary": np.sort(word_hashes([b"zog"], ~toxic_spans.LETTERS, lower=True)[1]),
+             "weights": np.array([9.0, -9.0]), "moves": np.zeros((2, 2))}
+    text = "été zog, " * 100_000
+    _, (spans,) = toxic_spans.tag(field, [text.encode()])
+    assert len(spans) == 100_000 and {text[a:b] for a, b in spans} == {"zog"}
+
+
+def test_fingerprints_are_updated_by_lines(spark):
+    texts = [("one, two. three\nfour", "five a six", "four"), ("", "", ""), ("x\nx", "x", "x")]
+    rows = spark.createDataFrame(texts, "a string, b string, c string")
+    f = {c: fingerprints.fingerprint(F.col(c)) for c in "abc"}
+    both = fingerprints.fingerprint(F.concat_ws("\n", "b", "a"))
+    found = rows.select(
+        (fingerprints.insert(f["a"], f["b"]) == both).alias("added"),
+        (fingerprints.remove(both, f["b"]) == f["a"]).alias("taken"),
+        (f["a"] == f["c"]).alias("same")).collect()
+    assert [tuple(r) for r in found] == [(True, True, False), (True, True, True), (True, True, False)]
