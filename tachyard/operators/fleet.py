@@ -12,7 +12,7 @@ under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachyard.functions.labels import vehicle_label
@@ -21,6 +21,7 @@ from tachyard.functions.numeric import percent_text
 ALERT_FEED_ORDER = ["broker_time", "topic_partition", "msg_offset"]
 REPORT_FEED_ORDER = ["window_end", "car_id"]
 SPEED_LIMIT = 100.0
+HOUR_MS = 3_600_000
 
 
 def _order_key(order):
@@ -100,3 +101,36 @@ def daily_depot_report(reports: DataFrame, roster: DataFrame, limit: float = SPE
     return seen.join(totals, F.col("depot").eqNullSafe(F.col("of_depot"))).select(
         "day", "depot", "total_cars", "reporting_cars", "overspeed_cars",
         share.alias("overspeed_pct"), "top_speed")
+
+
+def depot_utilisation(trips: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per UTC day and depot: the most vehicles out at once, when that first was, and hours driven.
+
+    A vehicle is out from the start to the end of a trip, both included.  Trips are cut at
+    full hours, so that every hour of a depot is counted by itself and a busy day is spread
+    over 24 groups.
+    """
+    def hour_of(ms: str) -> Column:
+        return F.col(ms) - F.pmod(ms, F.lit(HOUR_MS))
+    out = trips.join(roster.select("car_id", "depot"), "car_id").select(
+        "depot", F.unix_millis("trip_start").alias("from_ms"), F.unix_millis("trip_end").alias("to_ms"))
+    hours = out.select("*", F.explode(F.sequence(hour_of("from_ms"), hour_of("to_ms"), F.lit(HOUR_MS)))
+                       .alias("hour")).select(
+        "depot", "hour", F.greatest("from_ms", "hour").alias("from_ms"),
+        F.least("to_ms", F.col("hour") + HOUR_MS).alias("to_ms"))
+    # A vehicle that leaves still counts at that instant, so it is taken off just after.
+    changes = hours.select("depot", "hour", F.inline(F.array(
+        F.struct(F.col("from_ms").alias("ms"), F.lit(1).alias("change"),
+                 (F.col("to_ms") - F.col("from_ms")).alias("driven")),
+        F.struct((F.col("to_ms") + 1).alias("ms"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("driven")))))
+    moments = changes.groupBy("depot", "hour", "ms").agg(
+        F.sum("change").alias("change"), F.sum("driven").alias("driven"))
+    so_far = Window.partitionBy("depot", "hour").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("cars"), (-F.col("ms")).alias("earlier")))
+    days = moments.withColumn("cars", F.sum("change").over(so_far)).groupBy(
+        F.to_date(F.timestamp_millis("hour")).alias("day"), "depot").agg(
+        peak.alias("peak"), F.sum("driven").alias("driven"))
+    return days.select(
+        "day", "depot", F.col("peak.cars").alias("peak_cars"),
+        F.timestamp_millis(-F.col("peak.earlier")).alias("peak_time"),
+        (F.col("driven") / HOUR_MS).alias("driving_hours"))

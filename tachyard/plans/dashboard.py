@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tachyard.functions.numeric import round_half_up_2
 from tachyard.operators import alerts as A
+from tachyard.operators import chains, devices
 from tachyard.operators import fleet as FL
 from tachyard.operators import readings as R
 from tachyard.operators import recency as RC
@@ -128,6 +129,17 @@ def daily_depot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.daily_depot_report(_reports(spark, data_dir), _roster(spark, data_dir))
 
 
+def depot_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet sizing: per depot and day, the most vehicles out at once and the hours driven."""
+    readings = R.valid_readings(tables.reading_lines(spark, data_dir))
+    return FL.depot_utilisation(chains.vehicle_trips(readings), _roster(spark, data_dir))
+
+
+def device_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance list: devices that are silent, unknown, resend, send bad lines or report late."""
+    return devices.device_health_report(tables.reading_lines(spark, data_dir), _roster(spark, data_dir))
+
+
 def vehicle_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporting vehicle: valid readings, first and last event time,
     window reports, speeding windows and the highest rounded window mean.

@@ -26,6 +26,11 @@ def arrival_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return LT.arrival_order_alerts(_arrivals(spark, data_dir))
 
 
+def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings and wrong alerts for several lateness allowances of the detection job."""
+    return LT.watermark_delay_report(_arrivals(spark, data_dir))
+
+
 def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts the detection stream missed, should not have sent, or sent with another speed."""
     return LT.alert_corrections(_arrivals(spark, data_dir))

@@ -415,3 +415,80 @@ TELEMETRY_ARCHIVE_SQL = f"""WITH {_CLASSIFIED}
 SELECT DISTINCT topic_partition, msg_offset, timezone('UTC', broker_time) AS broker_time, car_id, speed,
        acceleration, event_time, CAST(event_time AS DATE) AS event_date
 FROM readings"""
+
+WATERMARK_DELAY_REPORT_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING}, {_LATE_PAIRS},
+delays AS (SELECT unnest([0, 2, 10, 60, 600, 3600]) AS delay_s),
+judged AS (
+  SELECT delay_s, topic_partition, msg_offset, ms, broker_time, car_id, speed, start_ms,
+         coalesce(seen_ms >= start_ms + 5000 + delay_s * 1000, false) AS late
+  FROM late_pairs, delays WHERE ms < start_ms + 5000
+),
+late_counts AS (
+  SELECT delay_s, count(*) FILTER (WHERE late) AS late_readings
+  FROM (SELECT delay_s, late, start_ms = min(start_ms) OVER (PARTITION BY delay_s, ms) AS earliest FROM judged)
+  WHERE earliest GROUP BY delay_s
+),
+live AS (
+  SELECT * FROM (
+    SELECT delay_s, car_id, make_timestamp(start_ms * 1000) AS window_start,
+           floor(CAST(sum(speed) AS DOUBLE) / count(*) * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS avg_speed
+    FROM judged WHERE NOT late GROUP BY delay_s, car_id, start_ms)
+  WHERE avg_speed > 100.0
+),
+complete AS (SELECT delay_s, car_id, window_start, avg_speed FROM reports, delays WHERE avg_speed > 100.0),
+compared AS (
+  SELECT delay_s, live.avg_speed AS live_speed, complete.avg_speed AS full_speed
+  FROM live FULL JOIN complete USING (delay_s, car_id, window_start)
+)
+SELECT delay_s, coalesce(any_value(late_readings), 0) AS late_readings, count(live_speed) AS live_alerts,
+       count(*) FILTER (WHERE live_speed IS NULL AND full_speed IS NOT NULL) AS missed_alerts,
+       count(*) FILTER (WHERE full_speed IS NULL AND live_speed IS NOT NULL) AS false_alerts,
+       count(*) FILTER (WHERE live_speed <> full_speed) AS changed_alerts
+FROM delays LEFT JOIN late_counts USING (delay_s) LEFT JOIN compared USING (delay_s) GROUP BY delay_s"""
+
+# The greatest number of vehicles out is reached when a trip or a day starts.
+DEPOT_UTILISATION_SQL = f"""WITH trips AS ({VEHICLE_TRIPS_SQL}),
+days AS (
+  SELECT depot, CAST(d AS DATE) AS day, greatest(trip_start, d) AS began,
+         trip_end AS ended, least(trip_end, d + INTERVAL 1 DAY) AS cut
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', trip_start), trip_end, INTERVAL 1 DAY)) AS d
+        FROM trips JOIN fleet_roster USING (car_id))
+),
+moments AS (
+  SELECT a.day, a.depot, a.began, count(*) AS cars
+  FROM (SELECT DISTINCT day, depot, began FROM days) a
+  JOIN days b ON a.day = b.day AND a.depot IS NOT DISTINCT FROM b.depot AND a.began BETWEEN b.began AND b.ended
+  GROUP BY ALL
+),
+peaks AS (
+  SELECT day, depot, max(cars) AS peak_cars, arg_min(began, (-cars, began)) AS peak_time
+  FROM moments GROUP BY day, depot
+),
+driven AS (
+  SELECT day, depot, CAST(sum(epoch_ms(cut) - epoch_ms(began)) AS DOUBLE) / 3600000 AS driving_hours
+  FROM days GROUP BY day, depot
+)
+SELECT peaks.day, peaks.depot, peak_cars, peak_time, driving_hours
+FROM peaks JOIN driven ON peaks.day = driven.day AND peaks.depot IS NOT DISTINCT FROM driven.depot"""
+
+DEVICE_HEALTH_REPORT_SQL = f"""WITH {_CLASSIFIED},
+once AS (SELECT DISTINCT * EXCLUDE (f) FROM checked),
+valid AS (
+  SELECT *, (epoch_us(broker_time) - ms * 1000) / CAST(1000000 AS DOUBLE) AS delay,
+         ms < max(ms) OVER (PARTITION BY car_id ORDER BY broker_time, topic_partition, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS older
+  FROM once WHERE reason IS NULL
+),
+sent AS (
+  SELECT car_id, count(*) AS records, count(*) - count(DISTINCT line) AS resent,
+         count(*) FILTER (WHERE older) AS out_of_order, timezone('UTC', max(broker_time)) AS last_seen,
+         quantile_disc(delay, 0.5) AS median_delay_s, quantile_disc(delay, 0.99) AS p99_delay_s
+  FROM valid GROUP BY car_id
+),
+bad AS (SELECT string_split(line, ',')[1] AS car_id, count(*) AS rejected
+        FROM once WHERE reason IS NOT NULL GROUP BY 1),
+roster AS (SELECT DISTINCT car_id, true AS on_roster FROM fleet_roster)
+SELECT car_id, coalesce(on_roster, false) AS on_roster, coalesce(records, 0) AS records,
+       coalesce(resent, 0) AS resent, coalesce(rejected, 0) AS rejected,
+       coalesce(out_of_order, 0) AS out_of_order, last_seen, median_delay_s, p99_delay_s
+FROM roster FULL JOIN sent USING (car_id) LEFT JOIN bad USING (car_id)"""

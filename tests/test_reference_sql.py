@@ -48,6 +48,9 @@ JOBS = {
     "speeding_episodes": (readings.speeding_episodes, sql.SPEEDING_EPISODES_SQL),
     "daily_depot_report": (dashboard.daily_depot_report, sql.DAILY_DEPOT_REPORT_SQL),
     "alert_corrections": (lateness.alert_corrections, sql.ALERT_CORRECTIONS_SQL),
+    "watermark_delay_report": (lateness.watermark_delay_report, sql.WATERMARK_DELAY_REPORT_SQL),
+    "depot_utilisation": (dashboard.depot_utilisation, sql.DEPOT_UTILISATION_SQL),
+    "device_health_report": (dashboard.device_health_report, sql.DEVICE_HEALTH_REPORT_SQL),
 }
 
 
