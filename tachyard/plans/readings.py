@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tachyard.operators import alert_table, chains
 from tachyard.operators import alerts as A
-from tachyard.operators import chains
 from tachyard.operators import labels as LB
 from tachyard.operators import readings as R
 from tachyard.operators import windows as W
@@ -84,6 +84,12 @@ def export_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.export_alerts(overspeed_alerts(spark, data_dir))
 
 
+def alert_table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting alert table after one nightly run for each day of the readings topic."""
+    root = f"{new_work_dir(spark, 'alert_table')}/table"
+    return alert_table.load_all(tables.reading_lines(spark, data_dir), root).read()
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip log: each vehicle's readings split at pauses of more than 5 minutes."""
     return chains.vehicle_trips(_readings(spark, data_dir))

@@ -492,3 +492,22 @@ SELECT car_id, coalesce(on_roster, false) AS on_roster, coalesce(records, 0) AS
        coalesce(resent, 0) AS resent, coalesce(rejected, 0) AS rejected,
        coalesce(out_of_order, 0) AS out_of_order, last_seen, median_delay_s, p99_delay_s
 FROM roster FULL JOIN sent USING (car_id) LEFT JOIN bad USING (car_id)"""
+
+# The state of every window after each run, and from it the last break and the last change.
+ALERT_TABLE_DAILY_SQL = f"""WITH {_CLASSIFIED}, {_SLIDING},
+runs AS (SELECT DISTINCT CAST(timezone('UTC', broker_time) AS DATE) AS run FROM reading_lines),
+states AS (
+  SELECT car_id, start_ms, run,
+         floor(CAST(sum(speed) AS DOUBLE) / count(*) * 100.0 + 0.5) / CAST(100.0 AS DOUBLE) AS mean
+  FROM windowed JOIN runs ON CAST(timezone('UTC', broker_time) AS DATE) <= run GROUP BY car_id, start_ms, run
+),
+steps AS (
+  SELECT *, CASE WHEN mean > 100.0 THEN mean END AS avg_speed,
+         lag(CASE WHEN mean > 100.0 THEN mean END) OVER (PARTITION BY car_id, start_ms ORDER BY run) AS before
+  FROM states
+)
+SELECT car_id, arg_max(mean, run) AS avg_speed, make_timestamp(start_ms * 1000) AS window_start,
+       make_timestamp((start_ms + 5000) * 1000) AS window_end,
+       max(run) FILTER (WHERE avg_speed IS NOT NULL AND before IS NULL) AS added_on,
+       max(run) FILTER (WHERE avg_speed IS DISTINCT FROM before) AS changed_on
+FROM steps GROUP BY car_id, start_ms HAVING arg_max(mean, run) > 100.0"""

@@ -46,6 +46,7 @@ JOBS = {
     "vehicle_speed_summary": (dashboard.vehicle_speed_summary, sql.VEHICLE_SPEED_SUMMARY_SQL),
     "vehicle_trips": (readings.vehicle_trips, sql.VEHICLE_TRIPS_SQL),
     "speeding_episodes": (readings.speeding_episodes, sql.SPEEDING_EPISODES_SQL),
+    "alert_table_daily": (readings.alert_table_daily, sql.ALERT_TABLE_DAILY_SQL),
     "daily_depot_report": (dashboard.daily_depot_report, sql.DAILY_DEPOT_REPORT_SQL),
     "alert_corrections": (lateness.alert_corrections, sql.ALERT_CORRECTIONS_SQL),
     "watermark_delay_report": (lateness.watermark_delay_report, sql.WATERMARK_DELAY_REPORT_SQL),
