@@ -37,7 +37,7 @@ from tachyard.llm.word_index import WordIndex
 WINDOW = 20
 GRAM = 4
 SHARD_SEGMENTS = 50_000
-INDEX_WORDS = 1_000_000
+INDEX_WORDS = 300_000
 
 
 def segments(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
