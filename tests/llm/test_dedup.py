@@ -5,10 +5,12 @@ import re
 
 import pytest
 
+from tachyard.llm import components as graphs
 from tachyard.llm import repeated_passages as P
 from tachyard.llm.components import components
 from tachyard.llm.line_runs import drop_repeated_runs
 from tachyard.llm.shingle_join import near_duplicates
+from tachyard.llm.tables import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,3 +97,14 @@ def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (100, 95)]
     found = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
+
+
+@pytest.mark.parametrize("at_once, writes", [(1_000_000, 2), (5, None)])
+def test_components_of_a_long_chain(spark, monkeypatch, at_once, writes):
+    made = []
+    monkeypatch.setattr(graphs, "TASK_EDGES", at_once)
+    monkeypatch.setattr(graphs, "stored", lambda rows, name: made.append(name) or stored(rows, name))
+    chain = [(k * 7 % 41, (k + 1) * 7 % 41) for k in range(40)] + [(50, 51), (52, 51), (60, 60)]
+    found = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert found == dict.fromkeys(range(41), 0) | dict.fromkeys((50, 51, 52), 50)
+    assert writes is None or len(made) == writes
