@@ -43,7 +43,8 @@ class AlertTable:
 
     def _write(self, rows: DataFrame, table: str, day: dt.date) -> None:
         divided = rows.withColumns({"window_day": F.to_date("window_start"), "run_on": F.lit(day)})
-        replace_parts(divided.repartitionByRange("window_day", *KEY), f"{self.root}/{table}", DIVIDED_BY)
+        # Rebalanced, a busy day is written by many tasks, and ``rows`` are worked out only once.
+        replace_parts(divided.hint("rebalance", F.col("window_day")), f"{self.root}/{table}", DIVIDED_BY)
 
     def _earlier(self, table: str, schema: str, days: list[str], run: dt.date) -> DataFrame:
         return read_parts(self.spark, f"{self.root}/{table}", "window_day", days, schema).where(
