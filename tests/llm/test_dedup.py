@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and repeated line runs against brute force."""
 
+import glob
 import random
 import re
 
@@ -11,6 +12,7 @@ from tachyard.llm.components import components
 from tachyard.llm.line_runs import drop_repeated_runs
 from tachyard.llm.shingle_join import near_duplicates
 from tachyard.llm.tables import stored
+from tachyard.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +72,24 @@ def test_repeated_passages(docs_of, monkeypatch):
         assert [WORD.findall(r.kept) for r in rows] == _without_repeats(texts)
 
 
+def test_passages_are_indexed_in_parts_after_their_anchors_are_deleted(spark, docs_of, monkeypatch):
+    """What is on disk at once decides how large a corpus fits."""
+    tables = lambda: set(glob.glob(f"{checkpoint_root(spark)}/anchors-*"))
+    before, parts = tables(), []
+
+    def watched(rows, name):
+        table = stored(rows, name)
+        if name == "earliest":
+            assert tables() == before
+            parts.append(table.count())
+        return table
+    monkeypatch.setattr(P, "stored", watched)
+    texts = _texts()
+    rows = P.drop_repeated_passages(docs_of(texts)).orderBy("doc_id").collect()
+    assert [WORD.findall(r.kept) for r in rows] == _without_repeats(texts)
+    assert max(parts) < 0.8 * sum(parts)
+
+
 def test_repeated_line_runs(docs_of):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "a\nb\nz", None, "", "a\nb\nc\nd", "q\nq\nq\nq\nq"]
     rows = drop_repeated_runs(docs_of(texts)).orderBy("doc_id").collect()
