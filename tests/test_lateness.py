@@ -66,6 +66,22 @@ def test_one_broker_time_spreads_over_tasks(spark):
     assert len(files) > 1
 
 
+def test_tasks_take_a_limited_number_of_readings(spark, monkeypatch):
+    """Ranges and tasks grow in number with the topic, not in size."""
+    monkeypatch.setattr(LT, "RANGE_ROWS", 20)
+    monkeypatch.setattr(LT, "TASK_ROWS", 50)
+    triples = [("car1", 100 + i % 7, (i * 7919) % 60_000) for i in range(2000)]
+    seen = LT.seen_before(_readings(spark, triples))
+    largest = None
+    for row in sorted(seen.collect(), key=lambda r: r.msg_offset):
+        assert row.seen_ms == largest
+        largest = max(row.event_ms, largest or row.event_ms)
+    ranges = spark.read.parquet(*seen.inputFiles()).groupBy("arrival_range").count()
+    assert ranges.agg(F.max("count")).first()[0] <= 20
+    assert "hashpartitioning(arrival_range" in (plan := seen._jdf.queryExecution().toString())
+    assert ", 40), REPARTITION_BY_NUM" in plan
+
+
 def test_in_order_arrival_drops_nothing(spark):
     triples = [("car1", 100 + i % 7, i * 400) for i in range(100)]
     report = LT.late_window_report(_readings(spark, triples))
